@@ -39,3 +39,13 @@ def any_null(columns: Sequence[Column]) -> Column:
 def not_finite(c: Column) -> Column:
     """True for NaN and for either infinity."""
     return F.isnan(c) | (c == float("inf")) | (c == float("-inf"))
+
+
+def computed_once(df, name: str, expr: Column):
+    """``df`` with ``expr`` added as column ``name``, evaluated once per row.
+
+    The value is produced by a generator, which the optimizer does not inline into later
+    filters or projections; costly expressions (JSON parsing, zone conversion) are then not
+    repeated in every predicate that reads them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
