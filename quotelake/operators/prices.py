@@ -33,11 +33,12 @@ def normalize_event_time(scanned: DataFrame) -> DataFrame:
     )
 
 
-def normalize_prices(scanned: DataFrame, ingested_at: dt.datetime | Column) -> DataFrame:
+def normalize_prices(scanned: DataFrame, ingested_at: dt.datetime | Column,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Type scanned export rows as price bars; no row is dropped or deduplicated.
 
-    Keeps ``path_symbol`` and ``as_of`` next to the bar columns for the contract and the
-    selections.
+    Keeps ``path_symbol`` and ``as_of`` (plus any ``keep`` columns) next to the bar columns
+    for the contract, the selections and the raw snapshot.
     """
     stamp = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
     symbol = clean_identifier(F.col("path_symbol"))
@@ -61,6 +62,7 @@ def normalize_prices(scanned: DataFrame, ingested_at: dt.datetime | Column) -> D
         price_event_id(source, symbol, F.col("interval"), event_time).alias("event_id"),
         "path_symbol",
         "as_of",
+        *keep,
     )
 
 
