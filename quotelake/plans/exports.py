@@ -114,3 +114,60 @@ def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan(_lines(spark, tables_dir)).select("interval", "as_of", "path_symbol").distinct().orderBy(
         F.col("interval"), F.col("as_of"), F.col("path_symbol")
     )
+
+
+class PublishBlocked(RuntimeError):
+    """The publish gate failed; no message was produced."""
+
+
+def _latest_with_bar(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime) -> DataFrame:
+    bars = normalized_bars(spark, tables_dir, ingested_at, interval=ops.INTRADAY)
+    return ops.latest_bars(bars, n)
+
+
+def encode_messages(spark: SparkSession, tables_dir: str, n: int = 3,
+                    ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """The latest bars per symbol encoded as keyed JSON broker messages."""
+    from quotelake.sinks.publish import encode_messages as encode
+
+    return encode(_latest_with_bar(spark, tables_dir, n, ingested_at))
+
+
+def publish_messages(spark: SparkSession, tables_dir: str, n: int = 3,
+                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """The gated publish set: latest n bars of every configured symbol as keyed messages.
+
+    Raises ``PublishBlocked`` when a configured symbol has no intraday bars, a selected bar
+    breaks the price contract, or nothing is selected. The checks run on Spark and only
+    their counts reach the driver.
+    """
+    from quotelake.operators.scope import bounded_broadcast, configured_ids
+    from quotelake.sinks.publish import message_value
+
+    configured = configured_ids(read_table(spark, tables_dir, "symbol_universe"), "symbol").select(
+        F.col("id").alias("symbol"))
+    selected = ops.price_contract(_latest_with_bar(spark, tables_dir, n, ingested_at)).join(
+        bounded_broadcast(configured), "symbol", "left_semi")
+    missing = configured.join(selected.select("symbol").distinct(), "symbol", "left_anti")
+    checks = selected.agg(F.count(F.lit(1)).alias("bars"),
+                          F.count_if(F.size("violations") > 0).alias("invalid")).first()
+    absent = [r["symbol"] for r in missing.orderBy("symbol").limit(100).collect()]
+    if absent or checks["bars"] == 0 or checks["invalid"] > 0:
+        raise PublishBlocked(
+            f"publish blocked: bars={checks['bars']} invalid={checks['invalid']} "
+            f"symbols without intraday bars={absent}"
+        )
+    return selected.select(
+        F.col("symbol").alias("message_key"), "event_id", "event_time", message_value().alias("value")
+    ).orderBy("message_key", "event_time")
+
+
+def publish_prices(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
+                   topic: str = "prices", n: int = 3) -> DataFrame:
+    """Whole publish job: gate, then send when a broker is given; returns the messages."""
+    from quotelake.sinks.publish import send_messages
+
+    messages = publish_messages(spark, tables_dir, n)
+    if bootstrap_servers:
+        send_messages(messages, bootstrap_servers, topic)
+    return messages

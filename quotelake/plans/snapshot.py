@@ -335,3 +335,25 @@ def write_audit(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
         F.col("counts.market_prices").alias("market_prices"),
         F.col("counts.economic_observations").alias("economic_observations"),
     )
+
+
+def series_scope_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured and documented ids: whether configured, universe entries, and whether data exists."""
+    from quotelake.functions.text import clean_identifier
+    from quotelake.operators.messages import classify, dedup_events, route_accepted
+    from quotelake.sources.series import series_entries
+
+    prepare(spark)
+    lines = _read(spark, tables_dir, "export_lines")
+    export_symbols = price_ops.normalize_prices(scan_price_exports(lines), DEFAULT_INGESTED_AT).select(
+        F.col("symbol").alias("id"))
+    stream_symbols = dedup_events(route_accepted(classify(_read(spark, tables_dir, "price_messages")))).select(
+        clean_identifier(F.col("symbol")).alias("id"))
+    documents = _read(spark, tables_dir, "series_documents")
+    documented = series_entries(documents).select(clean_identifier(F.col("series_key")).alias("id"))
+    observed = obs_ops.normalize_observations(scan_series_payloads(documents), DEFAULT_INGESTED_AT).select(
+        F.col("series_id").alias("id"))
+    return scope_ops.series_scope_report(
+        _read(spark, tables_dir, "symbol_universe"), _read(spark, tables_dir, "series_universe"),
+        export_symbols.unionByName(stream_symbols), documented, observed,
+    )
