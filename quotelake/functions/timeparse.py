@@ -16,31 +16,24 @@ from pyspark.sql import functions as F
 
 EXCHANGE_ZONE = "America/New_York"
 
-_FORM = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?([+-][0-9]{2}:[0-9]{2})?$"
+# Accepted shapes of provider time text, tried in order with strict parsers.
+_ZONED_PATTERNS = ["yyyy-MM-dd HH:mm:ssxxx", "yyyy-MM-ddxxx"]
+_WALL_PATTERNS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
 
 
-def _parts(text: Column) -> tuple[Column, Column, Column, Column]:
-    t = F.coalesce(text, F.lit(""))
-    matched = t.rlike(_FORM)
-    day = F.regexp_extract(t, _FORM, 1)
-    clock = F.regexp_extract(t, _FORM, 2)
-    offset = F.regexp_extract(t, _FORM, 3)
-    wall_text = F.concat(day, F.when(clock == "", F.lit(" 00:00:00")).otherwise(clock))
-    return matched, wall_text, offset, day
-
-
-def _wall_clock(wall_text: Column) -> Column:
-    # Read in the UTC session zone, so the instant's UTC clock equals the wall clock.
-    return F.try_to_timestamp(wall_text, F.lit("yyyy-MM-dd HH:mm:ss"))
+def _first_parse(text: Column, patterns: list[str]) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
 
 
 def localize(wall: Column, zone: str = EXCHANGE_ZONE) -> Column:
-    """The instant of a wall time in ``zone``; null when it is skipped or repeated there."""
+    """The instant of a wall time in ``zone``; null when it is skipped or repeated there.
+
+    ``wall`` is a timestamp whose UTC clock reading is the wall time.
+    """
     instant = F.to_utc_timestamp(wall, zone)
     one_hour = F.expr("INTERVAL 1 HOUR")
-    back = F.from_utc_timestamp(instant, zone)
     unique = (
-        (back == wall)
+        (F.from_utc_timestamp(instant, zone) == wall)
         & (F.from_utc_timestamp(instant - one_hour, zone) != wall)
         & (F.from_utc_timestamp(instant + one_hour, zone) != wall)
     )
@@ -49,18 +42,12 @@ def localize(wall: Column, zone: str = EXCHANGE_ZONE) -> Column:
 
 def provider_time(text: Column, zone: str = EXCHANGE_ZONE) -> Column:
     """Struct ``(event_time, zoned, time_error)`` for a provider time text."""
-    matched, wall_text, offset, _ = _parts(text)
-    wall = _wall_clock(wall_text)
-    with_offset = F.try_to_timestamp(F.concat(wall_text, offset), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    zoned = matched & (offset != "")
-    event_time = (
-        F.when(~matched | wall.isNull(), F.lit(None).cast("timestamp"))
-        .when(zoned, with_offset)
-        .otherwise(localize(wall, zone))
-    )
+    zoned_instant = _first_parse(text, _ZONED_PATTERNS)
+    wall = _first_parse(text, _WALL_PATTERNS)
+    event_time = F.coalesce(zoned_instant, localize(wall, zone))
     return F.struct(
         event_time.alias("event_time"),
-        F.when(matched, zoned).otherwise(F.lit(None).cast("boolean")).alias("zoned"),
+        F.when(zoned_instant.isNotNull(), F.lit(True)).when(wall.isNotNull(), F.lit(False)).alias("zoned"),
         event_time.isNull().alias("time_error"),
     )
 
@@ -77,13 +64,14 @@ def offset_text(instant: Column, zone: str = EXCHANGE_ZONE) -> Column:
 
 def provider_time_iso(text: Column, zone: str = EXCHANGE_ZONE) -> Column:
     """``yyyy-MM-ddTHH:mm:ss±HH:MM`` keeping a given offset, else the zone's offset; null if invalid."""
-    matched, wall_text, offset, _ = _parts(text)
-    parsed = provider_time(text, zone)
-    local_offset = F.when(offset != "", offset).otherwise(offset_text(parsed["event_time"], zone))
-    return F.when(
-        parsed["event_time"].isNotNull(),
-        F.concat(F.regexp_replace(wall_text, " ", "T"), local_offset),
-    )
+    zoned_instant = _first_parse(text, _ZONED_PATTERNS)
+    wall = _first_parse(text, _WALL_PATTERNS)
+    clock = "yyyy-MM-dd'T'HH:mm:ss"
+    given = F.concat(F.date_format(_first_parse(F.regexp_replace(text, "[+-][0-9]{2}:[0-9]{2}$", ""), _WALL_PATTERNS), clock),
+                     F.regexp_extract(text, "([+-][0-9]{2}:[0-9]{2})$", 1))
+    local = localize(wall, zone)
+    return F.when(zoned_instant.isNotNull(), given).when(
+        local.isNotNull(), F.concat(F.date_format(wall, clock), offset_text(local, zone)))
 
 
 def exchange_date(instant: Column, zone: str = EXCHANGE_ZONE) -> Column:

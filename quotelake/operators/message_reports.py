@@ -21,42 +21,40 @@ BAR_MINUTES = 5
 def stream_outcome_counts(envelopes: DataFrame) -> DataFrame:
     """Per UTC arrival date and key as sent: messages ACCEPTED, DUPLICATE or rejected by reason.
 
-    The kept message of each event id is found by a per-id minimum of its arrival order, which
-    aggregates partially in every task; duplicates are the valid rows that were not kept.
+    One lineage, parsed once: messages collapse to one row per (arrival date, key, reason,
+    event id) with a count and the earliest arrival (a partial aggregate); a window over the
+    event id, whose groups are already collapsed, marks the group holding the id's first
+    valid message; a last aggregate counts per (arrival date, key, reason).
     """
+    group = ["arrival_date", "message_key"]
     classified = classify(envelopes).select(
         F.to_date("kafka_timestamp").alias("arrival_date"),
         "message_key",
         "rejection_reason",
         F.col("bar")["event_id"].alias("event_id"),
-        *ARRIVAL_ORDER,
-    )
-    group = ["arrival_date", "message_key"]
-    rejected = (
-        classified.filter(F.col("rejection_reason").isNotNull())
-        .groupBy(*group, F.col("rejection_reason").alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    valid = classified.filter(F.col("rejection_reason").isNull())
-    valid_counts = valid.groupBy(*group).agg(F.count(F.lit(1)).alias("valid"))
-    first_arrival = F.min(F.struct(*ARRIVAL_ORDER, *group)).alias("first")
-    kept = valid.groupBy("event_id").agg(first_arrival).select("first.arrival_date", "first.message_key")
-    kept_counts = kept.groupBy(*group).agg(F.count(F.lit(1)).alias("kept"))
-    joined = valid_counts.alias("v").join(
-        kept_counts.alias("k"),
-        (F.col("v.arrival_date") == F.col("k.arrival_date"))
-        & F.col("v.message_key").eqNullSafe(F.col("k.message_key")),
-        "left",
-    ).select("v.arrival_date", "v.message_key", "v.valid", F.coalesce("k.kept", F.lit(0)).alias("kept"))
-    accepted = joined.select(*group, F.lit("ACCEPTED").alias("outcome"), F.col("kept").alias("messages"))
-    duplicate = joined.select(
-        *group, F.lit("DUPLICATE").alias("outcome"), (F.col("valid") - F.col("kept")).alias("messages")
-    )
+        F.struct(*ARRIVAL_ORDER).alias("arrival"),
+    )
+    collapsed = classified.groupBy(*group, "rejection_reason", "event_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrival").alias("first")
+    )
+    valid = F.col("rejection_reason").isNull()
+    per_id = Window.partitionBy("event_id", valid)
+    first_valid = F.min(F.when(valid, F.struct("first", *group))).over(per_id)
+    marked = collapsed.withColumn("kept", valid & (F.struct("first", *group) == first_valid))
+    counts = marked.groupBy(*group, "rejection_reason").agg(
+        F.sum("n").alias("messages"), F.count_if("kept").alias("kept")
+    )
+    outcomes = F.when(
+        F.col("rejection_reason").isNotNull(),
+        F.array(F.struct(F.col("rejection_reason").alias("outcome"), F.col("messages").alias("m"))),
+    ).otherwise(F.array(
+        F.struct(F.lit("ACCEPTED").alias("outcome"), F.col("kept").alias("m")),
+        F.struct(F.lit("DUPLICATE").alias("outcome"), (F.col("messages") - F.col("kept")).alias("m")),
+    ))
     return (
-        rejected.unionByName(accepted)
-        .unionByName(duplicate)
-        .filter(F.col("messages") > 0)
-        .select("arrival_date", "message_key", "outcome", F.col("messages").cast("bigint"))
+        counts.select(*group, F.inline(outcomes))
+        .filter(F.col("m") > 0)
+        .select(*group, "outcome", F.col("m").cast("bigint").alias("messages"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.identity import price_event_id
-from quotelake.functions.rules import Rule, all_matches, computed_once, not_finite
+from quotelake.functions.rules import Rule, all_matches, not_finite
 from quotelake.functions.text import clean_identifier, text_to_double, text_to_truncated_long
 from quotelake.functions.timeparse import exchange_date, provider_time, provider_time_iso
 
@@ -25,7 +25,7 @@ PRICE_COLUMNS = [
 def normalize_event_time(scanned: DataFrame) -> DataFrame:
     """Provider time text to a UTC instant, with whether it carried a zone and any error."""
     parsed = F.col("_time")
-    return computed_once(scanned, "_time", provider_time(F.col("time_text"))).select(
+    return scanned.withColumn("_time", provider_time(F.col("time_text"))).select(
         "file_path", "line_no", "time_text",
         parsed["event_time"].alias("event_time"),
         parsed["zoned"].alias("zoned"),
@@ -44,7 +44,7 @@ def normalize_prices(scanned: DataFrame, ingested_at: dt.datetime | Column,
     symbol = clean_identifier(F.col("path_symbol"))
     event_time = F.col("_time")["event_time"]
     source = F.lit(PROVIDER_SOURCE)
-    timed = computed_once(scanned, "_time", provider_time(F.col("time_text")))
+    timed = scanned.withColumn("_time", provider_time(F.col("time_text")))
     return timed.select(
         "file_path",
         "line_no",
