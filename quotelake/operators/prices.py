@@ -205,22 +205,21 @@ RESTATED_VALUES = ["open", "high", "low", "close", "adjusted_close", "volume"]
 def export_restatements(bars: DataFrame) -> DataFrame:
     """Daily bars whose values differ between download dates (provider restatements).
 
-    Rows collapse to one per (id, download date, value tuple) first, so the per-id distinct
-    counts run over a pre-aggregated table; null equals null and NaN equals NaN in grouping.
+    The id is a hash of symbol, interval and time, so symbol and time are grouping keys
+    rather than aggregates, which keeps every step a hash aggregate. Rows first collapse to
+    one per (id, download date, value tuple); null equals null and NaN equals NaN there.
+    Rows without an id (no valid time) form one group that is dropped at the end.
     """
-    daily = bars.filter((F.col("interval") == DAILY) & F.col("event_id").isNotNull())
-    per_pair = daily.groupBy("event_id", "as_of", *RESTATED_VALUES).agg(
-        F.min("symbol").alias("symbol"), F.min("event_time").alias("event_time")
-    )
+    daily = bars.filter(F.col("interval") == DAILY)
+    keys = ["event_id", "symbol", "event_time"]
+    per_pair = daily.groupBy(*keys, "as_of", *RESTATED_VALUES).agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_pair.groupBy("event_id")
+        per_pair.groupBy(*keys)
         .agg(
-            F.min("symbol").alias("symbol"),
-            F.min("event_time").alias("event_time"),
             F.count_distinct("as_of").alias("downloads"),
             F.count_distinct(F.struct(*RESTATED_VALUES)).alias("versions"),
             F.min("adjusted_close").alias("min_adjusted_close"),
             F.max("adjusted_close").alias("max_adjusted_close"),
         )
-        .filter((F.col("downloads") >= 2) & (F.col("versions") > 1))
+        .filter((F.col("downloads") >= 2) & (F.col("versions") > 1) & F.col("event_time").isNotNull())
     )
