@@ -103,3 +103,29 @@ def scan_price_exports(lines: DataFrame) -> DataFrame:
         F.when(time_position > 0, F.try_element_at("cells", time_position.cast("int"))).alias("time_text"),
         *[_cell(F.col("cells"), header, name).alias(f"{name}_text") for name in CELL_COLUMNS],
     )
+
+
+# The same per-file header summary in DuckDB SQL over a view named export_lines, used by the
+# tests as an independent statement of what standardize_headers returns.
+STANDARDIZED_HEADERS_SQL = r"""
+WITH per_file AS (
+  SELECT file_path,
+         max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\r$', '') END) AS header_text,
+         count(*) FILTER (WHERE line_no > 1
+                          AND NOT regexp_matches(regexp_replace(line, '\r$', ''), '^\s*$')) AS data_lines
+  FROM export_lines
+  GROUP BY file_path
+), named AS (
+  SELECT file_path, data_lines,
+         list_transform(string_split(header_text, ','), lambda x: replace(lower(x), ' ', '_')) AS columns
+  FROM per_file
+)
+SELECT file_path,
+       columns,
+       CASE WHEN list_contains(columns, 'datetime') THEN 'datetime'
+            WHEN list_contains(columns, 'date') THEN 'date' END AS time_column,
+       coalesce(list_contains(columns, 'adj_close'), false) AS has_adjusted_close,
+       coalesce(list_contains(columns, 'symbol'), false) AS has_symbol_column,
+       data_lines
+FROM named
+"""
