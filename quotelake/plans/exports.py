@@ -86,7 +86,7 @@ def union_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
     return ops.union_sources(scan(_lines(spark, tables_dir, ops.DAILY, as_of)))
 
 
-def retime_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, repeat: int = 2,
+def retime_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, repeat: int = 1,
                    base: dt.datetime | None = None) -> DataFrame:
     """Stored daily bars replayed as a fresh five-minute series from ``base`` (default: now)."""
     if base is None:
