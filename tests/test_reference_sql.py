@@ -13,3 +13,17 @@ def test_standardized_headers_match_duckdb(spark, medium_dir):
     got = {r["file_path"]: (list(r["columns"]), r["time_column"], r["has_adjusted_close"], r["has_symbol_column"],
                             r["data_lines"]) for r in exports.standardize_price_frame(spark, medium_dir).collect()}
     assert got == {k: (list(v[0]), *v[1:]) for k, v in expected.items()}
+
+
+def test_validated_manifests_match_duckdb(spark, data_root):
+    from quotelake.operators.audit import VALIDATED_MANIFESTS_SQL
+    from quotelake.plans import audit
+
+    tables = os.path.join(data_root, "sf0.1")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW audit_manifests AS SELECT * FROM '{os.path.join(tables, 'audit_manifests.parquet')}'")
+    expected = {}
+    for version_id, _, error, absent in con.execute(VALIDATED_MANIFESTS_SQL).fetchall():
+        expected[version_id] = (error, list(absent) if error == "MISSING_OBJECTS" else None)
+    got = {r["version_id"]: (r["error"], r["missing_objects"]) for r in audit.validate_audit(spark, tables).collect()}
+    assert got == expected
