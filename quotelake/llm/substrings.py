@@ -117,14 +117,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     a smaller doc_id holds as well."""
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     runs = staged(texts.mapInArrow(_by_block(_runs, "doc_id", "text"), from_arrow_schema(RUN_FIELDS)), "runs")
-    shared = runs.groupBy("minimizer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    walked = staged(runs.join(shared.select("minimizer"), "minimizer", "left_semi"), "shared-runs")
+    # small tables are stored before they meet the runs, so that a join can split a minimizer of many runs
+    shared = staged(runs.groupBy("minimizer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                    .filter("a < b").select("minimizer"), "shared-minimizers")
+    walked = staged(runs.join(shared, "minimizer", "left_semi"), "shared-runs")
     contents = walked.groupBy("minimizer", "content").agg(
         F.min("doc_id").alias("source"), (F.min("digest") == F.max("digest")).alias("verified"))
     branches = (contents.groupBy("minimizer").agg(F.count(F.lit(1)).alias("contents"), F.min("verified").alias("sure"))
                 .select("minimizer", ((F.col("contents") > 1) | ~F.col("sure")).alias("branching")))
+    paths = staged(contents.join(branches, "minimizer"), "paths")
     placed = staged(
-        walked.join(contents, ["minimizer", "content"]).join(branches, "minimizer")
+        walked.join(paths, ["minimizer", "content"])
         .withColumn("repeated", F.col("verified") & (F.col("source") < F.col("doc_id")))
         .filter("repeated or branching").select("doc_id", "start", "n", "repeated"), "placed-runs")
     wanted = placed.filter(~F.col("repeated")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
