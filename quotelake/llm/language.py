@@ -128,9 +128,11 @@ def language_predictor(docs: DataFrame):
     """Learn from ``docs`` (doc_id, text, lang) and return a column function of a text: a struct of
     lang and score."""
     prepare_text(docs.sparkSession)
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id"))
-    sample = (docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-              .withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_PER_LANGUAGE)
+    # the choice moves ids only; the texts of the chosen documents are read in place
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = (docs.filter("lang is not null and doc_id is not null").select("doc_id", "lang")
+              .withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct())
+    sample = (docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
               .select("lang", trigram_frequencies("text").alias("f")).filter("size(f.slots) > 0").select("lang", "f.*").toArrow())
     x = np.zeros((len(sample), 1 << SLOT_BITS), np.float32)
     for row, slots, shares in zip(x, sample["slots"], sample["shares"]):
