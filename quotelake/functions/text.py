@@ -23,21 +23,24 @@ def clean_identifier(c: Column) -> Column:
     return F.upper(strip_unicode(c))
 
 
+# Provider numbers: decimal text, also without digits on one side of the point, or with an exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_to_double(c: Column) -> Column:
-    """Provider number text as a double: empty or ``nan`` (any case) is null, junk is null."""
+    """Provider number text as a double: empty, ``nan`` and junk are null; infinities are kept."""
     t = F.trim(c)
-    return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("double")).otherwise(
-        t.try_cast("double")
-    )
+    infinite = F.lower(t).rlike(r"^[+-]?inf(inity)?$")
+    return F.when(t.rlike(NUMBER_PATTERN) | infinite, t.try_cast("double"))
 
 
 def text_to_truncated_long(c: Column) -> Column:
-    """Volume text truncated toward zero (``1200.9`` gives 1200); empty or junk is null.
+    """Volume text truncated toward zero (``1200.9999999`` gives 1200); empty or junk is null.
 
-    Exact decimal first so large integers keep every digit; scientific notation falls back
-    to a double.
+    Plain decimals keep every digit: only the part before the point is read. Numbers with an
+    exponent go through a double.
     """
     t = F.trim(c)
-    exact = t.try_cast("decimal(38,6)").try_cast("bigint")
-    approx = F.when(F.lower(t) != "nan", t.try_cast("double")).try_cast("bigint")
-    return F.when(t == "", F.lit(None).cast("bigint")).otherwise(F.coalesce(exact, approx))
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), t.try_cast("double").try_cast("bigint")).otherwise(plain))

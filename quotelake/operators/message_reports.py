@@ -31,14 +31,15 @@ def stream_outcome_counts(envelopes: DataFrame) -> DataFrame:
         F.to_date("kafka_timestamp").alias("arrival_date"),
         "message_key",
         "rejection_reason",
-        F.col("bar")["event_id"].alias("event_id"),
+        F.when(F.col("rejection_reason").isNull(), F.col("bar")["event_id"]).alias("event_id"),
         F.struct(*ARRIVAL_ORDER).alias("arrival"),
     )
     collapsed = classified.groupBy(*group, "rejection_reason", "event_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("arrival").alias("first")
     )
     valid = F.col("rejection_reason").isNull()
-    per_id = Window.partitionBy("event_id", valid)
+    # rejected messages are already one row per group; their own keys keep them from meeting in one partition
+    per_id = Window.partitionBy("event_id", *[F.when(~valid, F.col(c)) for c in (*group, "rejection_reason")], valid)
     first_valid = F.min(F.when(valid, F.struct("first", *group))).over(per_id)
     marked = collapsed.withColumn("kept", valid & (F.struct("first", *group) == first_valid))
     counts = marked.groupBy(*group, "rejection_reason").agg(

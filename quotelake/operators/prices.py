@@ -159,7 +159,7 @@ def retime_history(window_bars: DataFrame, repeat: int, base: dt.datetime) -> Da
         (F.row_number().over(order) - 1).alias("idx"),
         F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("n"),
     )
-    base_ts = F.lit(base).cast("timestamp")
+    base_ts = F.date_trunc("minute", F.lit(base).cast("timestamp"))
     seq = (F.col("r") * F.col("n") + F.col("idx")).cast("int")
     new_time = F.timestamp_add("MINUTE", seq * 5, base_ts)
     source, interval = F.lit(PROVIDER_SOURCE), F.lit(INTRADAY)

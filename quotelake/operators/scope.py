@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import clean_identifier
 
-# A universe larger than this is joined with a shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast only after counting that it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def configured_ids(universe: DataFrame, column: str) -> DataFrame:
     """Distinct cleaned ids of a universe with how many entries clean to each; empties dropped."""
     cleaned = universe.select(clean_identifier(F.col(column)).alias("id")).filter(F.col("id") != "")
@@ -28,8 +19,8 @@ def scope_rows(prices: DataFrame, observations: DataFrame, symbols: DataFrame, s
     The universes are deduplicated before the semi join, so an entry listed twice never
     duplicates rows; input repeats are kept.
     """
-    sym = bounded_broadcast(configured_ids(symbols, "symbol").select(F.col("id").alias("symbol")))
-    ser = bounded_broadcast(configured_ids(series, "series_id").select(F.col("id").alias("series_id")))
+    sym = configured_ids(symbols, "symbol").select(F.col("id").alias("symbol"))
+    ser = configured_ids(series, "series_id").select(F.col("id").alias("series_id"))
     return prices.join(sym, "symbol", "left_semi"), observations.join(ser, "series_id", "left_semi")
 
 
@@ -59,6 +50,26 @@ def missing_coverage(prices: DataFrame, observations: DataFrame, symbols: DataFr
     )
 
 
+def block_reasons(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame) -> DataFrame:
+    """Everything that fails the gate: one row per violation, missing id and empty dataset."""
+    spark = checked_prices.sparkSession
+    kinds = {"market_prices": checked_prices.select("violations", F.col("symbol").alias("entity"), F.col("file_path").alias("source_ref"),
+                                                    F.col("line_no").alias("line")),
+             "economic_observations": checked_observations.select(
+                 "violations", F.col("series_id").alias("entity"), F.concat("doc_path", F.lit("#"), "series_key").alias("source_ref"),
+                 F.col("position").alias("line"))}
+    nothing = [F.lit(None).cast("string").alias("source_ref"), F.lit(None).cast("int").alias("line")]
+    dataset = F.when(F.col("kind") == "symbol", "market_prices").otherwise("economic_observations")
+    found = missing.select(dataset.alias("dataset"), F.lit("MISSING_COVERAGE").alias("code"), F.col("id").alias("entity"), *nothing)
+    for name, rows in kinds.items():
+        found = found.unionByName(rows.select(F.lit(name).alias("dataset"), F.explode("violations").alias("code"), "entity", "source_ref",
+                                              F.col("line").cast("int").alias("line")))
+        empty = rows.agg(F.count(F.lit(1)).alias("n")).filter("n = 0")
+        found = found.unionByName(empty.select(F.lit(name).alias("dataset"), F.lit("EMPTY_DATASET").alias("code"),
+                                               F.lit(None).cast("string").alias("entity"), *nothing))
+    return found
+
+
 def gate_table(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame) -> DataFrame:
     """Two rows (market_prices, economic_observations): rows, invalid rows, missing ids, passed.
 

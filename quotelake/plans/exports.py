@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import prices as ops
+from quotelake.operators.scope import configured_ids
 from quotelake.session import prepare
-from quotelake.sources.exports import restrict_files, scan_price_exports as scan, standardize_headers
+from quotelake.sinks.publish import encode_messages as encode
+from quotelake.sinks.publish import message_value, send_messages
+from quotelake.sources.exports import newest_files, restrict_files, scan_price_exports as scan, standardize_headers
 from quotelake.tables import read_table
 
 DEFAULT_AS_OF = "2026-06-30"
@@ -77,8 +80,7 @@ LATEST_COLUMNS = ["symbol", "rank", "file_path", "line_no", "event_time", "open"
 
 def latest_bars(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The last n five-minute bars per symbol from its newest intraday export."""
-    bars = normalized_bars(spark, tables_dir, interval=ops.INTRADAY)
-    return ops.latest_bars(bars, n).select(*LATEST_COLUMNS)
+    return _latest_with_bar(spark, tables_dir, n, DEFAULT_INGESTED_AT).select(*LATEST_COLUMNS)
 
 
 def union_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -121,42 +123,55 @@ class PublishBlocked(RuntimeError):
 
 
 def _latest_with_bar(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime) -> DataFrame:
-    bars = normalized_bars(spark, tables_dir, ingested_at, interval=ops.INTRADAY)
+    """The latest bars of every symbol's newest intraday file; a newest file without bars gives none."""
+    lines = _lines(spark, tables_dir, ops.INTRADAY)
+    bars = ops.normalize_prices(scan(newest_files(lines)), ingested_at)
     return ops.latest_bars(bars, n)
 
 
 def encode_messages(spark: SparkSession, tables_dir: str, n: int = 3,
                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
     """The latest bars per symbol encoded as keyed JSON broker messages."""
-    from quotelake.sinks.publish import encode_messages as encode
-
     return encode(_latest_with_bar(spark, tables_dir, n, ingested_at))
 
 
+def _publish_set(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Configured symbols, and their latest bars with contract violations."""
+    configured = configured_ids(read_table(spark, tables_dir, "symbol_universe"), "symbol").select(F.col("id").alias("symbol"))
+    checked = ops.price_contract(_latest_with_bar(spark, tables_dir, n, ingested_at))
+    return configured, checked.join(configured, "symbol", "left_semi")
+
+
+def _gate_report(configured: DataFrame, selected: DataFrame) -> DataFrame:
+    per_symbol = selected.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if(F.size("violations") > 0).alias("bad"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("violations")))).alias("codes"))
+    return configured.join(per_symbol, "symbol", "left").select(
+        "symbol", F.coalesce("bars", F.lit(0)).alias("selected"), F.coalesce("bad", F.lit(0)).alias("invalid"),
+        F.col("bars").isNull().alias("missing"), F.coalesce("codes", F.array().cast("array<string>")).alias("violations"))
+
+
+def publish_prices_report(spark: SparkSession, tables_dir: str, n: int = 3,
+                          ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """The publish gate per configured symbol: bars selected, invalid bars, and whether it lacks bars."""
+    return _gate_report(*_publish_set(spark, tables_dir, n, ingested_at))
+
+
 def publish_messages(spark: SparkSession, tables_dir: str, n: int = 3,
                      ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
     """The gated publish set: latest n bars of every configured symbol as keyed messages.
 
     Raises ``PublishBlocked`` when a configured symbol has no intraday bars, a selected bar
-    breaks the price contract, or nothing is selected. The checks run on Spark and only
-    their counts reach the driver.
+    breaks the price contract, or nothing is selected. The error carries exact counts;
+    ``publish_prices_report`` lists every symbol behind them.
     """
-    from quotelake.operators.scope import bounded_broadcast, configured_ids
-    from quotelake.sinks.publish import message_value
-
-    configured = configured_ids(read_table(spark, tables_dir, "symbol_universe"), "symbol").select(
-        F.col("id").alias("symbol"))
-    selected = ops.price_contract(_latest_with_bar(spark, tables_dir, n, ingested_at)).join(
-        bounded_broadcast(configured), "symbol", "left_semi")
-    missing = configured.join(selected.select("symbol").distinct(), "symbol", "left_anti")
-    checks = selected.agg(F.count(F.lit(1)).alias("bars"),
-                          F.count_if(F.size("violations") > 0).alias("invalid")).first()
-    absent = [r["symbol"] for r in missing.orderBy("symbol").limit(100).collect()]
-    if absent or checks["bars"] == 0 or checks["invalid"] > 0:
-        raise PublishBlocked(
-            f"publish blocked: bars={checks['bars']} invalid={checks['invalid']} "
-            f"symbols without intraday bars={absent}"
-        )
+    configured, selected = _publish_set(spark, tables_dir, n, ingested_at)
+    checks = _gate_report(configured, selected).agg(
+        F.coalesce(F.sum("selected"), F.lit(0)).alias("bars"), F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid"),
+        F.count_if("missing").alias("missing")).first()
+    if checks["missing"] or checks["invalid"] or not checks["bars"]:
+        raise PublishBlocked(f"publish blocked: bars={checks['bars']} invalid={checks['invalid']} "
+                             f"symbols without intraday bars={checks['missing']}; see publish_prices_report")
     return selected.select(
         F.col("symbol").alias("message_key"), "event_id", "event_time", message_value().alias("value")
     ).orderBy("message_key", "event_time")
@@ -165,8 +180,6 @@ def publish_messages(spark: SparkSession, tables_dir: str, n: int = 3,
 def publish_prices(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
                    topic: str = "prices", n: int = 3) -> DataFrame:
     """Whole publish job: gate, then send when a broker is given; returns the messages."""
-    from quotelake.sinks.publish import send_messages
-
     messages = publish_messages(spark, tables_dir, n)
     if bootstrap_servers:
         send_messages(messages, bootstrap_servers, topic)

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import clean_identifier
 from quotelake.functions.timeparse import provider_time_iso
 from quotelake.operators import audit as audit_ops
 from quotelake.operators import observations as obs_ops
@@ -49,7 +51,6 @@ BAR_OUTPUT = ["symbol", "interval", "event_time", "open", "high", "low", "close"
               "source", "ingested_at", "event_id"]
 OBSERVATION_OUTPUT = ["series_id", "observation_date", "value", "realtime_start", "realtime_end", "source",
                       "ingested_at", "observation_id"]
-RAW_PRICE_TEXT = ["time_text", "open_text", "high_text", "low_text", "close_text", "adj_close_text", "volume_text"]
 
 
 @dataclass
@@ -60,38 +61,43 @@ class SnapshotInputs:
     prices: DataFrame
     observations: DataFrame
     missing: DataFrame
+    raw_prices: DataFrame
+    """Every provider row of the configured symbols as received, whatever its time."""
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def window_rows(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Trailing-window daily bars (with raw cell text) and observations known on ``as_of``."""
+def window_rows(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Trailing-window daily bars, observations known on ``as_of``, and the provider's price rows as received."""
     prepare(spark)
     lines = restrict_files(_read(spark, tables_dir, "export_lines"), price_ops.DAILY, as_of)
     scanned = scan_price_exports(lines)
-    bars = price_ops.normalize_prices(scanned, ingested_at, keep=tuple(RAW_PRICE_TEXT))
+    bars = price_ops.normalize_prices(scanned, ingested_at)
     window = price_ops.trailing_price_window(bars, as_of)
     payloads = scan_series_payloads(_read(spark, tables_dir, "series_documents"))
     observations = obs_ops.observations_as_of(obs_ops.normalize_observations(payloads, ingested_at), as_of)
-    return window, observations
+    return window, observations, scanned
 
 
 def snapshot_inputs(spark: SparkSession, tables_dir: str, as_of: str,
                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT, checkpoint: bool = False) -> SnapshotInputs:
     """Scope, check and (optionally) checkpoint the rows of one date."""
-    window, observations = window_rows(spark, tables_dir, as_of, ingested_at)
+    window, observations, scanned = window_rows(spark, tables_dir, as_of, ingested_at)
     symbols = _read(spark, tables_dir, "symbol_universe")
     series = _read(spark, tables_dir, "series_universe")
     prices, obs = scope_ops.scope_rows(window, observations, symbols, series)
     prices = price_ops.price_contract(prices)
     obs = obs_ops.observation_contract(obs)
-    missing = scope_ops.missing_coverage(window, observations, symbols, series)
+    raw = scanned.withColumn("symbol", clean_identifier(F.col("path_symbol"))).join(
+        scope_ops.configured_ids(symbols, "symbol").select(F.col("id").alias("symbol")), "symbol", "left_semi")
     if checkpoint:
         shared_root(spark)
-        prices, obs = prices.checkpoint(eager=True), obs.checkpoint(eager=True)
-    return SnapshotInputs(dt.date.fromisoformat(as_of), prices, obs, missing)
+        prices, obs, raw = (rows.checkpoint(eager=True) for rows in (prices, obs, raw))
+    # configured ids only: coverage can be read off the scoped rows, without another scan
+    missing = scope_ops.missing_coverage(prices, obs, symbols, series)
+    return SnapshotInputs(dt.date.fromisoformat(as_of), prices, obs, missing, raw)
 
 
 def raw_frames(inputs: SnapshotInputs) -> dict[str, DataFrame]:
@@ -99,9 +105,9 @@ def raw_frames(inputs: SnapshotInputs) -> dict[str, DataFrame]:
     start = F.date_sub(F.lit(inputs.as_of), price_ops.LOOKBACK_DAYS)
     window = [F.date_format(start, "yyyy-MM-dd").alias("window_start"),
               F.lit(inputs.as_of.isoformat()).alias("window_end")]
-    market = inputs.prices.select(
+    market = inputs.raw_prices.select(
         F.lit(price_ops.PROVIDER_SOURCE).alias("provider"), *window,
-        "symbol", "interval", provider_time_iso(F.col("time_text")).alias("event_time"),
+        "symbol", "interval", provider_time_iso(F.col("time_text")).alias("event_time"), "time_text",
         F.col("open_text").alias("open"), F.col("high_text").alias("high"), F.col("low_text").alias("low"),
         F.col("close_text").alias("close"), F.col("adj_close_text").alias("adj_close"),
         F.col("volume_text").alias("volume"),
@@ -175,7 +181,8 @@ def run_snapshot(spark: SparkSession, tables_dir: str, store: SnapshotStore, as_
                  ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> list[tuple]:
     """The whole job for one date on ``store``; returns ``(as_of, dataset, rows, status)`` rows.
 
-    Blocked runs write nothing. Otherwise, when any dataset changed, the date's manifest is
+    A blocked run writes no dataset: it withdraws the date's manifest, so that no earlier run passes for a
+    complete snapshot, and stores what blocked it (``SnapshotStore.blocked_path``). Otherwise, when any dataset changed, the date's manifest is
     withdrawn first, the changed datasets are written, and the manifest is written last.
     """
     inputs = snapshot_inputs(spark, tables_dir, as_of, ingested_at, checkpoint=True)
@@ -186,6 +193,9 @@ def run_snapshot(spark: SparkSession, tables_dir: str, store: SnapshotStore, as_
     datasets = [("market_raw", price_rows), ("fred_raw", obs_rows), ("market_curated", price_rows),
                 ("economic_curated", obs_rows), ("audit", 1)]
     if not gate["market_prices"]["passed"]:
+        store.remove_manifest(day)
+        scope_ops.block_reasons(inputs.prices, inputs.observations, inputs.missing).write.mode("overwrite").parquet(
+            store.blocked_path(day))
         return [(day, name, rows, BLOCKED) for name, rows in datasets]
 
     raws = {provider: (frame, *_digest_of(frame, ())) for provider, frame in raw_frames(inputs).items()}
@@ -256,6 +266,16 @@ def batch_gate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
     return scope_ops.gate_table(inputs.prices, inputs.observations, inputs.missing)
 
 
+def snapshot_block_reasons(spark: SparkSession, tables_dir: str, dates: list[str] | None = None) -> DataFrame:
+    """Everything that blocks the snapshot of each date; a date without rows passes the gate."""
+    parts = []
+    for as_of in dates or DEFAULT_BACKFILL_DATES:
+        inputs = snapshot_inputs(spark, tables_dir, as_of)
+        parts.append(scope_ops.block_reasons(inputs.prices, inputs.observations, inputs.missing)
+                     .select(F.lit(inputs.as_of).alias("as_of"), "dataset", "code", "entity", "source_ref", "line"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def require_gate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> None:
     """Raise ``GateFailed`` when the gate of ``as_of`` does not pass."""
     rows = batch_gate(spark, tables_dir, as_of).collect()
@@ -303,7 +323,7 @@ def write_raw_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     write_raw_datasets(store, snapshot_inputs(spark, tables_dir, as_of, checkpoint=True))
     parts = []
     for provider in (price_ops.PROVIDER_SOURCE, obs_ops.PROVIDER_SOURCE):
-        back = spark.read.json(store.raw_path(provider))
+        back = spark.read.schema("as_of date, window_start string, window_end string").json(store.raw_path(provider))
         parts.append(back.groupBy("as_of").agg(
             F.count(F.lit(1)).alias("rows"),
             F.min(F.to_date("window_start")).alias("window_start"),
@@ -339,16 +359,15 @@ def write_audit(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
 
 def series_scope_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured and documented ids: whether configured, universe entries, and whether data exists."""
-    from quotelake.functions.text import clean_identifier
-    from quotelake.operators.messages import classify, dedup_events, route_accepted
+    from quotelake.operators.messages import classify, route_accepted
     from quotelake.sources.series import series_entries
 
     prepare(spark)
     lines = _read(spark, tables_dir, "export_lines")
     export_symbols = price_ops.normalize_prices(scan_price_exports(lines), DEFAULT_INGESTED_AT).select(
         F.col("symbol").alias("id"))
-    stream_symbols = dedup_events(route_accepted(classify(_read(spark, tables_dir, "price_messages")))).select(
-        clean_identifier(F.col("symbol")).alias("id"))
+    stream_symbols = route_accepted(classify(_read(spark, tables_dir, "price_messages"))).select(
+        clean_identifier(F.col("symbol")).alias("id")).distinct()
     documents = _read(spark, tables_dir, "series_documents")
     documented = series_entries(documents).select(clean_identifier(F.col("series_key")).alias("id"))
     observed = obs_ops.normalize_observations(scan_series_payloads(documents), DEFAULT_INGESTED_AT).select(

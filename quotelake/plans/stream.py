@@ -45,11 +45,11 @@ def run_stream_job(spark: SparkSession, tables_dir: str) -> pipeline.StreamLayou
 def file_envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed envelope rows read as a stream and committed unchanged, repeats and nulls kept."""
     out = new_work_dir(spark, "envelopes")
-    stream = message_stream(spark, tables_dir, max_files_per_trigger=1)
+    stream = message_stream(spark, tables_dir)
     writer = stream.writeStream.format("json").option("checkpointLocation", f"{out}/_checkpoint")
     for key, value in JSON_OPTIONS.items():
         writer = writer.option(key, value)
-    pipeline.await_queries([writer.trigger(availableNow=True).start(f"{out}/rows")])
+    pipeline.supervise([writer.trigger(availableNow=True).start(f"{out}/rows")], stop_together=False)
     return spark.read.schema(ENVELOPE).option("timestampFormat", JSON_OPTIONS["timestampFormat"]).json(f"{out}/rows")
 
 

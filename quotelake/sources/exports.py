@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import clean_identifier
+
 # Provider columns read from every file, by normalized header name.
 CELL_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
@@ -49,6 +51,15 @@ def restrict_files(lines: DataFrame, interval: str | None = None, as_of: str | N
     return lines
 
 
+def newest_files(lines: DataFrame) -> DataFrame:
+    """Only the lines of each symbol's file with the latest download date, even if it holds no bars."""
+    fields = {c: clean_identifier(F.regexp_extract("file_path", r"([^/]*)\.csv$", 1)) if c == "symbol"
+              else F.regexp_extract("file_path", r"as_of=([0-9-]+)/", 1) for c in ("symbol", "as_of")}
+    files = lines.select("file_path").distinct().withColumns(fields)
+    newest = files.groupBy("symbol").agg(F.max(F.struct("as_of", "file_path"))["file_path"].alias("file_path"))
+    return lines.join(newest.select("file_path"), "file_path", "left_semi")
+
+
 def standardize_headers(lines: DataFrame) -> DataFrame:
     """One row per file: normalized header, time column, optional columns and data lines.
 

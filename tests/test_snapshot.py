@@ -70,7 +70,9 @@ def test_missing_symbol_blocks_and_writes_nothing(spark, scratch):
     store = SnapshotStore(spark, os.path.join(scratch, "store"))
     out = statuses(snap.daily_snapshot(spark, tables, AS_OF, store=store))
     assert {s for _, s in out.values()} == {"blocked"}
-    assert not os.path.exists(os.path.join(scratch, "store"))
+    assert not {"raw", "curated"} & set(os.listdir(os.path.join(scratch, "store"))) and read_manifests(store).count() == 0
+    assert [tuple(r) for r in spark.read.parquet(store.blocked_path(dt.date.fromisoformat(AS_OF))).collect()] == [
+        ("market_prices", "MISSING_COVERAGE", "ZZZ", None, None)]
     gate = {r["dataset"]: r for r in snap.batch_gate(spark, tables, AS_OF).collect()}
     assert gate["market_prices"]["missing_ids"] == 1 and not gate["economic_observations"]["passed"]
     with pytest.raises(snap.GateFailed):
@@ -94,3 +96,27 @@ def test_digest_ignores_order_and_counts_repeats(spark):
     d3 = digest(df.union(df.limit(1)), ["k", "v"]).first()["digest"]
     d4 = digest(spark.createDataFrame(rows[:2] + [(3, "d")], "k int, v string"), ["k", "v"]).first()["digest"]
     assert d1 == d2 and len({d1, d3, d4}) == 3 and len(d1) == 64
+
+
+def test_a_blocked_run_withdraws_the_manifest_of_an_earlier_good_run(spark, scratch):
+    tables = land(spark, os.path.join(scratch, "tables"))
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    snap.daily_snapshot(spark, tables, AS_OF, store=store)
+    assert read_manifests(store).count() == 1
+    land(spark, tables, close="-1", with_missing_symbol=True)
+    assert {s for _, s in statuses(snap.daily_snapshot(spark, tables, AS_OF, store=store)).values()} == {"blocked"}
+    assert read_manifests(store).count() == 0
+    reasons = snap.snapshot_block_reasons(spark, tables, [AS_OF]).collect()
+    assert {(r["code"], r["entity"]) for r in reasons} >= {("MISSING_COVERAGE", "ZZZ")}
+    assert any(r["entity"] == "AAA" and r["line"] == 2 for r in reasons)
+
+
+def test_raw_snapshot_keeps_rows_with_unreadable_or_old_times(spark, scratch):
+    tables = land(spark, os.path.join(scratch, "tables"))
+    extra = [("landing/prices/interval=1d/as_of=2026-06-30/AAA.csv", n, f"{time},1,2,0.5,1.5,10") for n, time in ((4, "soon"), (5, "2001-01-02"))]
+    spark.createDataFrame(extra, EXPORT_LINES).write.mode("append").parquet(os.path.join(tables, "export_lines.parquet"))
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    snap.write_raw_datasets(store, snap.snapshot_inputs(spark, tables, AS_OF, checkpoint=True))
+    assert {"soon", "2001-01-02"} <= {r["time_text"] for r in spark.read.json(store.raw_path("yfinance")).collect()}
+    counts = {r["provider"]: r["rows"] for r in snap.raw_digest(spark, tables, AS_OF).collect()}
+    assert counts["yfinance"] == 5
