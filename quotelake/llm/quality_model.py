@@ -129,7 +129,7 @@ def quality_scorer(labelled: DataFrame):
               .select("quality", "f.*").toArrow())
     labels = np.asarray(sample["quality"], float)
     share = float(labels.mean()) if len(labels) else 0.5
-    trained = 0 < share < 1
+    trained = len(labels) > 0 and 0 < share < 1
     model = FactorisationMachine(0.0)
     if trained:
         arrays = [[x.values.to_numpy() for x in sample[name]] for name in FEATURES.names]
