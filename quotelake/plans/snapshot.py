@@ -29,8 +29,6 @@ from quotelake.operators.digest import digest, digest_columns
 from quotelake.session import new_work_dir, prepare, shared_root
 from quotelake.sinks.snapshot import (
     BLOCKED,
-    UNCHANGED,
-    WRITTEN,
     EmptyDatasetError,
     SnapshotStore,
     read_manifests,
