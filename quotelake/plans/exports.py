@@ -18,15 +18,15 @@ from quotelake.session import prepare
 from quotelake.sinks.publish import encode_messages as encode
 from quotelake.sinks.publish import message_value, send_messages
 from quotelake.sources.exports import newest_files, restrict_files, scan_price_exports as scan, standardize_headers
-from quotelake.tables import read_table
+from quotelake.tables import LANDED, Feed, read_table
 
 DEFAULT_AS_OF = "2026-06-30"
 DEFAULT_INGESTED_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, tables_dir: str, interval: str | None = None,
-           as_of: str | None = None) -> DataFrame:
-    lines = read_table(prepare(spark), tables_dir, "export_lines")
+           as_of: str | None = None, feed: Feed = LANDED) -> DataFrame:
+    lines = read_table(prepare(spark), tables_dir, feed.exports)
     return restrict_files(lines, interval, as_of)
 
 
@@ -122,9 +122,9 @@ class PublishBlocked(RuntimeError):
     """The publish gate failed; no message was produced."""
 
 
-def _latest_with_bar(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime) -> DataFrame:
+def _latest_with_bar(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime, feed: Feed = LANDED) -> DataFrame:
     """The latest bars of every symbol's newest intraday file; a newest file without bars gives none."""
-    lines = _lines(spark, tables_dir, ops.INTRADAY)
+    lines = _lines(spark, tables_dir, ops.INTRADAY, feed=feed)
     bars = ops.normalize_prices(scan(newest_files(lines)), ingested_at)
     return ops.latest_bars(bars, n)
 
@@ -135,10 +135,10 @@ def encode_messages(spark: SparkSession, tables_dir: str, n: int = 3,
     return encode(_latest_with_bar(spark, tables_dir, n, ingested_at))
 
 
-def _publish_set(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def _publish_set(spark: SparkSession, tables_dir: str, n: int, ingested_at: dt.datetime, feed: Feed = LANDED) -> tuple[DataFrame, DataFrame]:
     """Configured symbols, and their latest bars with contract violations."""
-    configured = configured_ids(read_table(spark, tables_dir, "symbol_universe"), "symbol").select(F.col("id").alias("symbol"))
-    checked = ops.price_contract(_latest_with_bar(spark, tables_dir, n, ingested_at))
+    configured = configured_ids(read_table(spark, tables_dir, feed.symbols), "symbol").select(F.col("id").alias("symbol"))
+    checked = ops.price_contract(_latest_with_bar(spark, tables_dir, n, ingested_at, feed))
     return configured, checked.join(configured, "symbol", "left_semi")
 
 
@@ -158,14 +158,14 @@ def publish_prices_report(spark: SparkSession, tables_dir: str, n: int = 3,
 
 
 def publish_messages(spark: SparkSession, tables_dir: str, n: int = 3,
-                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT, feed: Feed = LANDED) -> DataFrame:
     """The gated publish set: latest n bars of every configured symbol as keyed messages.
 
     Raises ``PublishBlocked`` when a configured symbol has no intraday bars, a selected bar
     breaks the price contract, or nothing is selected. The error carries exact counts;
     ``publish_prices_report`` lists every symbol behind them.
     """
-    configured, selected = _publish_set(spark, tables_dir, n, ingested_at)
+    configured, selected = _publish_set(spark, tables_dir, n, ingested_at, feed)
     checks = _gate_report(configured, selected).agg(
         F.coalesce(F.sum("selected"), F.lit(0)).alias("bars"), F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid"),
         F.count_if("missing").alias("missing")).first()

@@ -5,7 +5,7 @@ on that date, scoped to the configured universes, checked against the batch cont
 gated before anything is written. Raw and curated datasets are written only when their
 fingerprint changed, and the audit manifest is written last as the completion marker.
 
-The scoped rows are checkpointed to the shared checkpoint folder once, so the gate, the
+The scoped rows are stored in the shared checkpoint folder once, so the gate, the
 fingerprints and the writes all see the same rows and a lost executor does not force the
 whole lineage to be recomputed.
 """
@@ -13,8 +13,9 @@ whole lineage to be recomputed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ from quotelake.operators import observations as obs_ops
 from quotelake.operators import prices as price_ops
 from quotelake.operators import scope as scope_ops
 from quotelake.operators.digest import digest, digest_columns
-from quotelake.session import new_work_dir, prepare, shared_root
+from quotelake.session import new_work_dir, prepare, written_once
 from quotelake.sinks.snapshot import (
     BLOCKED,
+    MANIFEST,
+    Dataset,
     EmptyDatasetError,
     SnapshotStore,
     read_manifests,
@@ -38,7 +41,7 @@ from quotelake.sinks.snapshot import (
 )
 from quotelake.sources.exports import restrict_files, scan_price_exports
 from quotelake.sources.series import scan_series_payloads
-from quotelake.tables import read_table
+from quotelake.tables import LANDED, Feed, read_table
 
 DEFAULT_AS_OF = "2026-06-30"
 DEFAULT_INGESTED_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -67,32 +70,32 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def window_rows(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+def window_rows(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime, feed: Feed = LANDED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Trailing-window daily bars, observations known on ``as_of``, and the provider's price rows as received."""
     prepare(spark)
-    lines = restrict_files(_read(spark, tables_dir, "export_lines"), price_ops.DAILY, as_of)
+    lines = restrict_files(_read(spark, tables_dir, feed.exports), price_ops.DAILY, as_of)
     scanned = scan_price_exports(lines)
     bars = price_ops.normalize_prices(scanned, ingested_at)
     window = price_ops.trailing_price_window(bars, as_of)
-    payloads = scan_series_payloads(_read(spark, tables_dir, "series_documents"))
+    payloads = scan_series_payloads(_read(spark, tables_dir, feed.documents))
     observations = obs_ops.observations_as_of(obs_ops.normalize_observations(payloads, ingested_at), as_of)
     return window, observations, scanned
 
 
 def snapshot_inputs(spark: SparkSession, tables_dir: str, as_of: str,
-                    ingested_at: dt.datetime = DEFAULT_INGESTED_AT, checkpoint: bool = False) -> SnapshotInputs:
-    """Scope, check and (optionally) checkpoint the rows of one date."""
-    window, observations, scanned = window_rows(spark, tables_dir, as_of, ingested_at)
-    symbols = _read(spark, tables_dir, "symbol_universe")
-    series = _read(spark, tables_dir, "series_universe")
+                    ingested_at: dt.datetime = DEFAULT_INGESTED_AT, store_rows: bool = False,
+                    feed: Feed = LANDED) -> SnapshotInputs:
+    """Scope and check the rows of one date; with ``store_rows`` they are computed once and read back."""
+    window, observations, scanned = window_rows(spark, tables_dir, as_of, ingested_at, feed)
+    symbols = _read(spark, tables_dir, feed.symbols)
+    series = _read(spark, tables_dir, feed.series)
     prices, obs = scope_ops.scope_rows(window, observations, symbols, series)
     prices = price_ops.price_contract(prices)
     obs = obs_ops.observation_contract(obs)
     raw = scanned.withColumn("symbol", clean_identifier(F.col("path_symbol"))).join(
         scope_ops.configured_ids(symbols, "symbol").select(F.col("id").alias("symbol")), "symbol", "left_semi")
-    if checkpoint:
-        shared_root(spark)
-        prices, obs, raw = (rows.checkpoint(eager=True) for rows in (prices, obs, raw))
+    if store_rows:
+        prices, obs, raw = (written_once(rows, "snapshot-rows") for rows in (prices, obs, raw))
     # configured ids only: coverage can be read off the scoped rows, without another scan
     missing = scope_ops.missing_coverage(prices, obs, symbols, series)
     return SnapshotInputs(dt.date.fromisoformat(as_of), prices, obs, missing, raw)
@@ -128,36 +131,32 @@ def curated_frames(inputs: SnapshotInputs, valid_only: bool = True) -> dict[str,
     return {"market_prices": prices.select(*BAR_OUTPUT), "economic_observations": obs.select(*OBSERVATION_OUTPUT)}
 
 
-def _digest_of(frame: DataFrame, exclude: tuple[str, ...] = ("ingested_at",)) -> tuple[str, int]:
-    row = digest(frame, digest_columns(frame, exclude)).first()
-    return row["digest"], int(row["rows"])
+def _fingerprinted(frames: dict[str, tuple[DataFrame, Callable[[], None]]], exclude: tuple[str, ...] = ("ingested_at",)) -> dict[str, Dataset]:
+    """The fingerprints of all ``frames``, each given with its writer, from one job."""
+    parts = [digest(f, digest_columns(f, exclude)).select(F.lit(name).alias("name"), "rows", "digest") for name, (f, _) in frames.items()]
+    return {r["name"]: Dataset(r["digest"], int(r["rows"]), frames[r["name"]][1]) for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
-def write_raw_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[int, str]]:
-    """Raw provider snapshots through the write-if-changed check; rows and status per provider."""
-    out = {}
-    for provider, frame in raw_frames(inputs).items():
-        value, rows = _digest_of(frame, ())
-        status = store.write_if_changed(f"raw_{provider}", inputs.as_of, value, rows,
-                                        lambda f=frame, p=provider: write_raw(store, p, f, inputs.as_of))
-        out[provider] = (rows, status)
-    return out
-
-
-def write_curated_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[int, str]]:
-    """Curated Parquet through the write-if-changed check; an empty dataset is an error."""
-    frames = curated_frames(inputs)
-    fingerprints = {name: _digest_of(frame) for name, frame in frames.items()}
-    empty = [name for name, (_, rows) in fingerprints.items() if rows == 0]
+def _raw_writers(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[DataFrame, Callable[[], None]]]:
+    return {f"raw_{p}": (f, partial(write_raw, store, p, f, inputs.as_of)) for p, f in raw_frames(inputs).items()}
+
+
+def _curated_writers(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[DataFrame, Callable[[], None]]]:
+    return {n: (f, partial(write_curated, store, n, f, inputs.as_of)) for n, f in curated_frames(inputs).items()}
+
+
+def write_raw_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, str]:
+    """Write the raw provider snapshots that changed; the status of each."""
+    return store.write_changed(inputs.as_of, _fingerprinted(_raw_writers(store, inputs)))
+
+
+def write_curated_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, str]:
+    """Write the curated datasets that changed; the status of each. An empty dataset is an error."""
+    datasets = _fingerprinted(_curated_writers(store, inputs))
+    empty = sorted(name for name, d in datasets.items() if d.rows == 0)
     if empty:
-        raise EmptyDatasetError(f"refusing to write empty curated datasets: {', '.join(sorted(empty))}")
-    out = {}
-    for name, frame in frames.items():
-        value, rows = fingerprints[name]
-        status = store.write_if_changed(name, inputs.as_of, value, rows,
-                                        lambda f=frame, n=name: write_curated(store, n, f, inputs.as_of))
-        out[name] = (rows, status)
-    return out
+        raise EmptyDatasetError(f"refusing to write empty curated datasets: {', '.join(empty)}")
+    return store.write_changed(inputs.as_of, datasets)
 
 
 def manifest_frame(spark: SparkSession, as_of: dt.date, price_rows: int, observation_rows: int) -> DataFrame:
@@ -176,14 +175,14 @@ class GateFailed(RuntimeError):
 
 
 def run_snapshot(spark: SparkSession, tables_dir: str, store: SnapshotStore, as_of: str,
-                 ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> list[tuple]:
+                 ingested_at: dt.datetime = DEFAULT_INGESTED_AT, feed: Feed = LANDED) -> list[tuple]:
     """The whole job for one date on ``store``; returns ``(as_of, dataset, rows, status)`` rows.
 
     A blocked run writes no dataset: it withdraws the date's manifest, so that no earlier run passes for a
-    complete snapshot, and stores what blocked it (``SnapshotStore.blocked_path``). Otherwise, when any dataset changed, the date's manifest is
-    withdrawn first, the changed datasets are written, and the manifest is written last.
+    complete snapshot, and stores what blocked it (``SnapshotStore.blocked_path``). Otherwise the changed
+    datasets are written, and the manifest last.
     """
-    inputs = snapshot_inputs(spark, tables_dir, as_of, ingested_at, checkpoint=True)
+    inputs = snapshot_inputs(spark, tables_dir, as_of, ingested_at, True, feed)
     gate = {r["dataset"]: r for r in gate_rows(inputs)}
     price_rows = int(gate["market_prices"]["rows"])
     obs_rows = int(gate["economic_observations"]["rows"])
@@ -196,28 +195,11 @@ def run_snapshot(spark: SparkSession, tables_dir: str, store: SnapshotStore, as_
             store.blocked_path(day))
         return [(day, name, rows, BLOCKED) for name, rows in datasets]
 
-    raws = {provider: (frame, *_digest_of(frame, ())) for provider, frame in raw_frames(inputs).items()}
-    cur = {name: (frame, *_digest_of(frame)) for name, frame in curated_frames(inputs).items()}
-    pending = [f"raw_{p}" for p, (_, value, _) in raws.items() if store.stored_digest(f"raw_{p}", day) != value]
-    pending += [n for n, (_, value, _) in cur.items() if store.stored_digest(n, day) != value]
-    if pending:
-        store.remove_manifest(day)
-
-    status = {}
-    for provider, (frame, value, rows) in raws.items():
-        status[f"raw_{provider}"] = store.write_if_changed(
-            f"raw_{provider}", day, value, rows, lambda f=frame, p=provider: write_raw(store, p, f, day))
-    for name, (frame, value, rows) in cur.items():
-        status[name] = store.write_if_changed(name, day, value, rows,
-                                              lambda f=frame, n=name: write_curated(store, n, f, day))
+    status = store.write_changed(day, _fingerprinted(_raw_writers(store, inputs) | _curated_writers(store, inputs)))
     manifest = manifest_frame(spark, day, price_rows, obs_rows)
-    value, _ = _digest_of(manifest, ())
-    audit_status = store.write_if_changed("audit", day, value, 1, lambda: write_manifest(store, manifest, day))
-    names = {"market_raw": "raw_yfinance", "fred_raw": "raw_fred", "market_curated": "market_prices",
-             "economic_curated": "economic_observations"}
-    out = [(day, name, rows, status[names[name]]) for name, rows in datasets[:4]]
-    out.append((day, "audit", 1, audit_status))
-    return out
+    status |= store.write_changed(day, _fingerprinted({MANIFEST: (manifest, partial(write_manifest, store, manifest, day))}))
+    stored_as = ["raw_yfinance", "raw_fred", "market_prices", "economic_observations", MANIFEST]
+    return [(day, name, rows, status[key]) for (name, rows), key in zip(datasets, stored_as)]
 
 
 STATUS_SCHEMA = "as_of date, dataset string, rows bigint, status string"
@@ -235,7 +217,8 @@ def daily_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 
 def snapshot_backfill(spark: SparkSession, tables_dir: str, dates: list[str] | None = None,
-                      ingested_at: dt.datetime = DEFAULT_INGESTED_AT, store: SnapshotStore | None = None) -> DataFrame:
+                      ingested_at: dt.datetime = DEFAULT_INGESTED_AT, store: SnapshotStore | None = None,
+                      feed: Feed = LANDED) -> DataFrame:
     """Run the daily snapshot for each date in ascending order on one store.
 
     A blocked date writes nothing and does not stop the later ones.
@@ -243,7 +226,7 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, dates: list[str] | N
     store = store or _new_store(spark, "backfill")
     rows = []
     for as_of in sorted(dates or DEFAULT_BACKFILL_DATES):
-        rows += run_snapshot(spark, tables_dir, store, as_of, ingested_at)
+        rows += run_snapshot(spark, tables_dir, store, as_of, ingested_at, feed)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -318,7 +301,7 @@ def audit_summary(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 def write_raw_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write raw provider snapshots of ``as_of`` to a new store and read them back per provider."""
     store = _new_store(spark, "raw")
-    write_raw_datasets(store, snapshot_inputs(spark, tables_dir, as_of, checkpoint=True))
+    write_raw_datasets(store, snapshot_inputs(spark, tables_dir, as_of, store_rows=True))
     parts = []
     for provider in (price_ops.PROVIDER_SOURCE, obs_ops.PROVIDER_SOURCE):
         back = spark.read.schema("as_of date, window_start string, window_end string").json(store.raw_path(provider))
@@ -334,7 +317,7 @@ def write_raw_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
 def write_curated_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write valid scoped rows of ``as_of`` as curated Parquet and read them back per dataset."""
     store = _new_store(spark, "curated")
-    write_curated_datasets(store, snapshot_inputs(spark, tables_dir, as_of, checkpoint=True))
+    write_curated_datasets(store, snapshot_inputs(spark, tables_dir, as_of, store_rows=True))
     parts = []
     for name, id_column in (("market_prices", "event_id"), ("economic_observations", "observation_id")):
         back = spark.read.parquet(store.curated_path(name))

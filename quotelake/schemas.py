@@ -127,4 +127,8 @@ TABLE_SCHEMAS = {
     "symbol_universe": SYMBOL_UNIVERSE,
     "series_universe": SERIES_UNIVERSE,
     "audit_manifests": AUDIT_MANIFESTS,
+    "desk_exports": EXPORT_LINES,
+    "desk_documents": SERIES_DOCUMENTS,
+    "desk_symbols": SYMBOL_UNIVERSE,
+    "desk_series": SERIES_UNIVERSE,
 }

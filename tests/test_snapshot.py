@@ -116,7 +116,7 @@ def test_raw_snapshot_keeps_rows_with_unreadable_or_old_times(spark, scratch):
     extra = [("landing/prices/interval=1d/as_of=2026-06-30/AAA.csv", n, f"{time},1,2,0.5,1.5,10") for n, time in ((4, "soon"), (5, "2001-01-02"))]
     spark.createDataFrame(extra, EXPORT_LINES).write.mode("append").parquet(os.path.join(tables, "export_lines.parquet"))
     store = SnapshotStore(spark, os.path.join(scratch, "store"))
-    snap.write_raw_datasets(store, snap.snapshot_inputs(spark, tables, AS_OF, checkpoint=True))
+    snap.write_raw_datasets(store, snap.snapshot_inputs(spark, tables, AS_OF, store_rows=True))
     assert {"soon", "2001-01-02"} <= {r["time_text"] for r in spark.read.json(store.raw_path("yfinance")).collect()}
     counts = {r["provider"]: r["rows"] for r in snap.raw_digest(spark, tables, AS_OF).collect()}
     assert counts["yfinance"] == 5
