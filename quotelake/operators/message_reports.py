@@ -6,13 +6,14 @@ so a hot symbol, key or event id never funnels its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.identity import price_event_id
 from quotelake.functions.text import clean_identifier
 from quotelake.functions.timeparse import exchange_date
 from quotelake.operators.messages import ARRIVAL_ORDER, classify, dedup_events, route_accepted
+from quotelake.schemas import ACCEPTED_COLUMNS
 
 WATERMARK_DELAY_MINUTES = 30
 BAR_MINUTES = 5
@@ -184,8 +185,8 @@ def message_id_mismatch(accepted: DataFrame) -> DataFrame:
     )
 
 
-def watermark_late_data(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
-    """Valid messages an event-time watermark drops when the table is replayed hour by hour.
+def replayed_by_hour(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
+    """Valid messages with the ``watermark`` in force when the table is replayed hour by hour, and whether they are late.
 
     Batch b holds the messages of one UTC hour of broker time; before it the watermark is the
     largest valid event time of earlier batches minus the delay. The per-hour maxima are a
@@ -200,12 +201,60 @@ def watermark_late_data(envelopes: DataFrame, delay_minutes: int = WATERMARK_DEL
     marks = hourly.select(
         "batch_hour",
         (F.max("hour_max").over(earlier) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("watermark"),
-    ).filter(F.col("watermark").isNotNull())
-    return valid.join(marks, "batch_hour").filter(F.col("event_time") <= F.col("watermark")).select(
+    )
+    late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
+    return valid.join(marks, "batch_hour").drop("batch_hour").withColumn("late", late)
+
+
+def watermark_late_data(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
+    """Valid messages an event-time watermark drops when the table is replayed hour by hour."""
+    return replayed_by_hour(envelopes, delay_minutes).filter("late").select(
         "kafka_topic", "kafka_partition", "kafka_offset", "event_id", "symbol", "event_time",
         "kafka_timestamp", "watermark",
     )
 
 
+def lost_bars(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
+    """The first message of every event id of which all valid messages were late in the replay.
+
+    One aggregate over the ids, combined in every task first, so a much repeated id is no hot key.
+    """
+    row = F.struct(*ARRIVAL_ORDER, F.struct(*ACCEPTED_COLUMNS).alias("bar"))
+    per_id = replayed_by_hour(envelopes, delay_minutes).groupBy("event_id").agg(F.bool_and("late").alias("lost"), F.min(row).alias("first"))
+    return per_id.filter("lost").select("first.bar.*")
+
+
+COMPARED_VALUES = ["open", "high", "low", "close", "volume"]
+
+
+def reconcile_bars(exported: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Per symbol and New York date with exported bars: how the streamed bars agree with them.
+
+    Both sides hold one row per ``event_id``. A streamed bar is extra when no exported bar of its own symbol
+    has its id, so one joined pair can count for the exported bar's symbol and for the streamed one's.
+    """
+    def side(bars: DataFrame, name: str) -> DataFrame:
+        return bars.select("event_id", F.struct(clean_identifier(F.col("symbol")).alias("symbol"), exchange_date(F.col("event_time")).alias("trade_date"),
+                                                *COMPARED_VALUES).alias(name))
+
+    e, s = F.col("e"), F.col("s")
+    both = e.isNotNull() & s.isNotNull()
+    same = F.lit(True)
+    for c in COMPARED_VALUES:
+        same = same & e[c].eqNullSafe(s[c])
+
+    def counts(of: Column, exported: Column, matched: Column, differing: Column, extra: Column) -> Column:
+        flags = {"exported": exported, "matched": matched, "differing": differing, "extra": extra}
+        return F.struct(of["symbol"].alias("symbol"), of["trade_date"].alias("trade_date"), *[f.cast("int").alias(n) for n, f in flags.items()])
+
+    no = F.lit(False)
+    is_extra = s.isNotNull() & ~F.coalesce(e["symbol"] == s["symbol"], no)
+    pairs = side(exported, "e").join(side(streamed, "s"), "event_id", "full")
+    facts = pairs.select(F.inline(F.array(counts(e, e.isNotNull(), both, both & ~same, no), counts(s, no, no, no, is_extra))))
+    totals = facts.groupBy("symbol", "trade_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("exported", "matched", "differing", "extra")])
+    return totals.filter((F.col("exported") > 0) & F.col("symbol").isNotNull()).select(
+        "symbol", "trade_date", "exported", "matched", (F.col("exported") - F.col("matched")).alias("missing"), "differing", "extra")
+
+
 def deduplicated_messages(envelopes: DataFrame) -> DataFrame:
     return dedup_events(route_accepted(classify(envelopes)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.identity import observation_id
 from quotelake.functions.rules import Rule, all_matches
 from quotelake.functions.text import DECIMAL_PATTERN, clean_identifier
+from quotelake.schemas import SERIES_OBSERVATION
 
 PROVIDER_SOURCE = "fred"
 MISSING_MARKER = "."
@@ -89,6 +90,14 @@ def known_on(as_of: Column) -> Column:
     return (F.col("realtime_start") <= as_of) & (as_of <= F.col("realtime_end"))
 
 
+def elements_as_of(elements: Column, as_of: str, lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """The observation elements (text fields) that ``observations_as_of`` selects, in order; an empty array if none."""
+    day = F.to_date(F.lit(as_of))
+    known = F.filter(elements, lambda o: strict_date(o["date"]).between(F.date_sub(day, lookback_days), day)
+                     & (strict_date(o["realtime_start"]) <= day) & (day <= strict_date(o["realtime_end"])))
+    return F.coalesce(known, F.slice(F.array(F.struct(*[F.lit("").alias(f.name) for f in SERIES_OBSERVATION.fields])), 1, 0))
+
+
 def observations_as_of(observations: DataFrame, as_of: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Observations of the trailing window as they were known on ``as_of``; repeats kept."""
     day = F.to_date(F.lit(as_of))

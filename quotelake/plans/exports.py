@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import prices as ops
@@ -129,6 +129,14 @@ def _latest_with_bar(spark: SparkSession, tables_dir: str, n: int, ingested_at:
     return ops.latest_bars(bars, n)
 
 
+def newest_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every identified bar of each symbol's newest intraday file; of repeated ones the last line."""
+    lines = newest_files(_lines(spark, tables_dir, ops.INTRADAY))
+    bars = ops.normalize_prices(scan(lines), DEFAULT_INGESTED_AT).filter(F.col("event_id").isNotNull())
+    last = Window.partitionBy("event_id").orderBy(F.col("line_no").desc())
+    return bars.withColumn("_rank", F.row_number().over(last)).filter("_rank = 1").drop("_rank")
+
+
 def encode_messages(spark: SparkSession, tables_dir: str, n: int = 3,
                     ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
     """The latest bars per symbol encoded as keyed JSON broker messages."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import message_reports as reports
 from quotelake.operators import messages as ops
+from quotelake.plans.exports import newest_intraday_bars
 from quotelake.session import prepare
 from quotelake.tables import read_table
 
@@ -100,3 +101,8 @@ def message_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages the 30-minute watermark drops in an hour-by-hour replay."""
     return reports.watermark_late_data(_envelopes(spark, tables_dir))
+
+
+def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the streamed bars agree with the provider's newest intraday exports, per symbol and trading date."""
+    return reports.reconcile_bars(newest_intraday_bars(spark, tables_dir), dedup_events(spark, tables_dir))

@@ -40,7 +40,7 @@ from quotelake.sinks.snapshot import (
     write_raw,
 )
 from quotelake.sources.exports import restrict_files, scan_price_exports
-from quotelake.sources.series import scan_series_payloads
+from quotelake.sources.series import entries_as_received, scan_series_payloads
 from quotelake.tables import LANDED, Feed, read_table
 
 DEFAULT_AS_OF = "2026-06-30"
@@ -314,6 +314,23 @@ def write_raw_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     return parts[0].unionByName(parts[1])
 
 
+def raw_series_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, store: SnapshotStore | None = None) -> DataFrame:
+    """Store each configured series' metadata with its observations known on ``as_of``, as received; return the rows.
+
+    An unchanged snapshot is not rewritten.
+    """
+    prepare(spark)
+    store = store or _new_store(spark, "series")
+    configured = scope_ops.configured_ids(_read(spark, tables_dir, "series_universe"), "series_id").select(F.col("id").alias("_id"))
+    entries = entries_as_received(_read(spark, tables_dir, "series_documents")).withColumn("_id", clean_identifier(F.col("series_key")))
+    rows = written_once(entries.join(configured, "_id", "left_semi").select(
+        "doc_path", "series_key", "metadata", obs_ops.elements_as_of(F.col("observations"), as_of).alias("observations")), "series-rows")
+    day = dt.date.fromisoformat(as_of)
+    stored = rows.withColumns({"window_start": F.lit((day - dt.timedelta(days=price_ops.LOOKBACK_DAYS)).isoformat()), "window_end": F.lit(as_of)})
+    store.write_changed(day, _fingerprinted({"series_entries": (stored, partial(write_raw, store, obs_ops.PROVIDER_SOURCE, stored, day))}))
+    return rows
+
+
 def write_curated_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write valid scoped rows of ``as_of`` as curated Parquet and read them back per dataset."""
     store = _new_store(spark, "curated")

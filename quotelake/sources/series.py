@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quotelake.schemas import SERIES_DOCUMENT
+from quotelake.schemas import SERIES_DOCUMENT, SERIES_OBSERVATION
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -50,3 +51,12 @@ def scan_series_payloads(documents: DataFrame) -> DataFrame:
         "obs.value",
         "fetched_at",
     )
+
+
+def entries_as_received(documents: DataFrame) -> DataFrame:
+    """One row per series entry with every metadata field, whatever its name, by name; nested values as JSON text."""
+    schema = T.MapType(T.StringType(), T.StructType([
+        T.StructField("metadata", T.MapType(T.StringType(), T.StringType(), True)),
+        T.StructField("observations", T.ArrayType(SERIES_OBSERVATION, True))]), True)
+    entries = documents.select("doc_path", F.explode(F.from_json("body", schema)).alias("series_key", "entry"))
+    return entries.select("doc_path", "series_key", "entry.metadata", "entry.observations")
