@@ -1,7 +1,8 @@
 """License notices in documents, exact and with small errors.
 
 A notice that was retyped, scanned or translated back differs from its wording by a few letters. Each
-notice allows a number of edits in proportion to its length. By the pigeonhole principle, a notice cut
+notice allows a number of edits in proportion to its length, but none in the words that tell it from the
+notices of other licenses. By the pigeonhole principle, a notice cut
 into one piece more than the edits it allows keeps at least one piece intact, so an exact search for
 the pieces (seeds) finds every place that can match. Only there does the regex library look for
 the whole notice with a bounded number of insertions, deletions and substitutions, and reports the span.
@@ -30,16 +31,20 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 """Exact phrases and the labels they prove."""
 
 NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl-2",
+    "under the <mit> license": "mit",
+    "released under the <mit> license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy of <this> software": "mit",
+    "apache license version <2>": "apache-2",
+    "licensed under the apache license version <2> 0": "apache-2",
+    "cc by <nc>": "cc-by-nc",
+    "licensed under cc by <nc> 4 0": "cc-by-nc",
+    "licensed under the gnu general public license version <3>": "gpl-3",
+    "redistribution and use in source and binary forms with or without modification <are> permitted": "bsd",
+    "this source code form is subject to the terms of the <mozilla> public license": "mpl-2",
     "all rights reserved": "all-rights-reserved",
 }
-"""Short notices to find with errors, and their labels."""
+"""Notices to find with errors, and their labels. Words in angle brackets tell a license from others
+with nearly the same notice, or a grant from its refusal, and must match exactly."""
 
 LETTERS_PER_EDIT = 12
 
@@ -48,17 +53,28 @@ LETTERS_PER_EDIT = 12
 def _notice_plans() -> list[tuple[str, int, int, list[tuple[int, bytes]], regex.Pattern]]:
     """Per notice: label, length, allowed edits, seeds with their offsets, and the bounded-error pattern."""
     plans = []
-    for notice, label in NOTICES.items():
+    for marked, label in NOTICES.items():
+        notice = re.sub("[<>]", "", marked)
         edits = max(1, len(notice) // LETTERS_PER_EDIT)
         cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
         seeds = [(a, notice[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
-        pattern = regex.compile(rf"(?b)(?<!\S)(?:{regex.escape(notice, literal_spaces=True)}){{e<={edits}}}(?!\S)".encode())
-        plans.append((label, len(notice), edits, seeds, pattern))
+        # stretches between exact words allow edits by their own length, and all together no more than the notice;
+        # no exact word follows a number, so that "version 2 3" is not version 3
+        pattern = ""
+        for i, part in enumerate(re.split("[<>]", marked)):
+            if i % 2:
+                pattern += rf"(?<!\S)(?<!\d ){part}(?!\S)"
+            elif part:
+                pattern += f"(?:{part}){{e<={min(edits, -(-len(part) // LETTERS_PER_EDIT))}}}"
+        plans.append((label, len(notice), edits, seeds, regex.compile(rf"(?b)(?<!\S){pattern}(?!\S)".encode())))
     return plans
 
 
 def _fuzzy_spans(data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str, int, int]]:
-    """(start, end, label, edits, notice length) of all notices in texts joined by ``Words.joined``."""
+    """(start, end, label, edits, notice length) of all notices in texts joined by ``Words.joined``.
+
+    A notice that begins inside another one with the same label is part of it and not listed again.
+    """
     spans = []
     for label, length, edits, seeds, pattern in _notice_plans():
         windows = set()
@@ -70,10 +86,15 @@ def _fuzzy_spans(data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str, i
         end = -1
         for low, high in sorted(windows):
             found = pattern.search(data, max(low, end), high) if high > end else None
-            if found:
+            if found and sum(found.fuzzy_counts) <= edits:
                 end = found.end()
                 spans.append((found.start(), end, label, sum(found.fuzzy_counts), length))
-    return spans
+    own, ends = [], {}
+    for span in sorted(spans):
+        if span[0] >= ends.get(span[2], 0):
+            own.append(span)
+            ends[span[2]] = span[1]
+    return own
 
 
 SPAN = pa.struct([("label", TEXT), ("first_word", LONG), ("last_word", LONG), ("edits", LONG)])

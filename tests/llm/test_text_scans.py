@@ -55,6 +55,19 @@ def test_license_notices_with_and_without_errors(spark):
     assert [tuple(s) for s in fuzzy["spans"]] == [("mit", 1, 5, 2)] and 0 < fuzzy["score"] < 1
 
 
+def test_license_errors_stay_below_the_difference_between_licenses(spark):
+    # sentences made up for the test, some misspelled on purpose
+    cases = {
+        "distributed under the mit licence": ["mit"], "available under the mit lisense": ["mit"], "under the apache licence version 2 0": ["apache-2"],
+        "cc bv nc": ["cc-by-nc"], "licenced under the gnu general public licence version 3": ["gpl-3"],
+        "licensed under cc by sa 4 0": [], "cc by nd 4 0": [], "released under the mpl license": [], "apache license version 1 1": [],
+        "licensed under the gnu general public license version 2": [], "licensed under the gnu general public license version 2 (3 files)": [],
+        "redistribution and use in source and binary forms with or without modification are not permitted": [],
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", scan_text("text").labels.alias("labels")).collect()
+    assert {r["text"]: r["labels"] for r in rows} == cases
+
+
 def test_quality_rules_follow_each_group(spark):
     rng = random.Random(2)
     prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
