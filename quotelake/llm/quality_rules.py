@@ -5,8 +5,10 @@ cutoff comes from how that measure is distributed in the document's own language
 
 1. Every text is measured once (words, symbols, repeated lines, repeated three-word windows).
 2. Each (language, source) pair folds its measures into quantile sketches. Sketches merge, so a
-   source with a third of all rows is summarised in every task before anything is shuffled, and
-   pairs with few documents borrow the merged sketch of their language, or of everything.
+   source with a third of all rows is summarised in every task before anything is shuffled. The
+   quartiles of a pair are blended with those of its language, and these with those of everything,
+   by a weight that grows smoothly with the number of documents: a few documents cannot vouch for
+   themselves, and no group is judged by another's cutoffs only because it is small.
 3. The sketches become one small row of cutoffs per pair, joined back to the documents. A
    document is rejected when a measure lies far outside the usual spread of its group.
 
@@ -38,8 +40,8 @@ MEASURES = {
 }
 SPREADS = 3.0
 """A cutoff lies this many spreads (75th minus 25th percentile, or the least spread) beyond the quartile."""
-MIN_GROUP = 100
-"""Groups with fewer documents than this use the sketch of their language, then of all documents."""
+PRIOR_DOCUMENTS = 5
+"""A group's own quartiles weigh as much as its number of documents, those of the wider group as much as this many."""
 MIN_WORDS = 50
 
 
@@ -93,6 +95,15 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _blended_quartile(measure: str, q: float) -> Column:
+    """Quantile ``q`` of a (lang, source) pair, drawn towards its language's, and that towards the one of all documents."""
+    value = F.kll_sketch_get_quantile_double(f"by_{measure}", F.lit(q))
+    for prefix in ("by_lang_", ""):
+        own = F.kll_sketch_get_quantile_double(f"{prefix}{measure}", F.lit(q))
+        value = value + (own - value) * F.col(f"{prefix}n") / (F.col(f"{prefix}n") + PRIOR_DOCUMENTS)
+    return value
+
+
 def cutoffs(measured: DataFrame) -> DataFrame:
     """Lower and upper cutoff of every measure, one row per (lang, source).
 
@@ -111,10 +122,7 @@ def cutoffs(measured: DataFrame) -> DataFrame:
              .join(merged().withColumnRenamed("by_n", "all_n"), F.lit(True), "left"))
     columns = []
     for measure, (_, least) in MEASURES.items():
-        sketch = (F.when(F.col("n") >= MIN_GROUP, F.col(measure))
-                  .when(F.col("by_lang_n") >= MIN_GROUP, F.col(f"by_lang_{measure}"))
-                  .otherwise(F.col(f"by_{measure}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (_blended_quartile(measure, q) for q in (0.25, 0.75))
         reach = SPREADS * F.greatest(high - low, F.lit(least))
         columns.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(f"{measure}_range"))
     return table.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *columns)

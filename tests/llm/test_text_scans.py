@@ -81,6 +81,16 @@ def test_quality_rules_follow_each_group(spark):
     assert rows[903]["n_dup_lines"] == 1
 
 
+def test_small_sources_have_their_own_cutoffs(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    sources = {"plain": 1000, "code 99": 99, "code 30": 30, "code 100": 100}
+    docs = [(prose(120).replace(" ", " # " if source.startswith("code") else " "), "en", source) for source, n in sources.items() for _ in range(n)]
+    odd = [(prose(120).replace(" ", " ### "), "en", "single")]
+    rows = apply_quality_rules(spark.createDataFrame([(i, *d) for i, d in enumerate(docs + odd)], "doc_id long, text string, lang string, source string")).collect()
+    assert [r["doc_id"] for r in rows if not r["kept"]] == [len(docs)]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aeinrst  \n.,Ab\t▁é日🤔\x00<s>"), max_size=80), max_size=4))
 def test_token_counts_equal_the_library(texts):
