@@ -7,7 +7,8 @@ most of a text is skipped). Where the jump is zero the block is the end of some
 lists the patterns to try, and comparing the words themselves decides.
 
 Texts are searched where they lie; only the patterns travel, as tables of bounded size. A benchmark
-larger than ``BLOCK_CHARS`` is searched in several blocks, each in its own pass over the documents.
+larger than ``BLOCK_CHARS`` is searched in several blocks, up to ``BLOCKS_AT_ONCE`` in one pass over
+the documents. What the blocks find is merged within each row, so a row's result depends on its text alone.
 
 Defined cases: null and wordless texts have no hits, null and wordless items no patterns; repeated
 items count once per item_id, and a missing item_id counts as the empty string. An empty benchmark or
@@ -19,7 +20,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.columns import LONG, TEXT, text_function
-from quotelake.llm.staging import prepare_text
+from quotelake.llm.staging import prepare_text, staged
 from quotelake.llm.words import ALPHANUMERIC, Words, covered, mix
 from quotelake.tables import table_path
 
 WINDOW = 10
 BLOCK_CHARS = 1_000_000
+BLOCKS_AT_ONCE = 4
+"""Blocks whose tables a worker holds at a time; between passes the documents are stored with their hits."""
 TABLE_BITS = 18
 LANE = 256
 """Window positions that one search walks; a longer text is walked by several at once."""
@@ -125,33 +129,29 @@ def _finder(tables: list[PatternTables]):
     return text_function(find, n_words=LONG, hits=pa.list_(LONG), items=pa.list_(TEXT))
 
 
-def benchmark_finders(benchmark: DataFrame) -> list:
+def benchmark_finders(benchmark: DataFrame) -> Iterator:
     """One column function per block of the benchmark (item_id, text); at least one."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = chars // BLOCK_CHARS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    return [_finder(compile_patterns([tuple(r) for r in items.filter(block == n).collect()])) for n in range(n_blocks)]
+    for n in range(n_blocks):
+        yield _finder(compile_patterns([tuple(r) for r in items.filter(block == n).collect()]))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "found") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, hits (positions of words inside any
     occurrence) and items (ids of the items that occur, sorted)."""
     prepare_text(docs.sparkSession)
-    first, *others = benchmark_finders(benchmark)
-    docs = docs.withColumn(into, first("text"))
-    if not others:
-        return docs
-    more = reduce(DataFrame.union, [
-        docs.select("doc_id", finder("text").alias("f")).filter("size(f.hits) > 0") for finder in others])
-    more = more.groupBy(F.col("doc_id").alias("_more_id")).agg(
-        F.flatten(F.collect_list("f.hits")).alias("_hits"), F.flatten(F.collect_list("f.items")).alias("_items"))
-    merged = lambda old, new: F.array_sort(F.array_union(old, F.coalesce(new, F.array())))
-    return (docs.join(more, F.col("doc_id").eqNullSafe(F.col("_more_id")), "left")
-            .withColumn(into, F.struct(F.col(f"{into}.n_words").alias("n_words"),
-                                       merged(F.col(f"{into}.hits"), F.col("_hits")).alias("hits"),
-                                       merged(F.col(f"{into}.items"), F.col("_items")).alias("items")))
-            .drop("_more_id", "_hits", "_items"))
+    merged = lambda parts, field: F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{part}.{field}") for part in parts]))))
+    columns = docs.columns
+    for n, finders in enumerate(batched(benchmark_finders(benchmark), BLOCKS_AT_ONCE)):
+        parts = [f"_{into}_{k}" for k in range(len(finders))]
+        docs = (staged(docs, "benchmark-hits") if n else docs).withColumns({part: finder("text") for part, finder in zip(parts, finders)})
+        parts += [into] if n else []
+        docs = docs.select(*columns, F.struct(F.col(f"{parts[0]}.n_words").alias("n_words"), merged(parts, "hits").alias("hits"),
+                                              merged(parts, "items").alias("items")).alias(into))
+    return docs
 
 
 def decontamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

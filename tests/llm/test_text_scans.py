@@ -43,6 +43,16 @@ def test_benchmark_windows_match_brute_force(spark, monkeypatch):
         assert {r["doc_id"]: tuple(r["found"]) for r in decontaminate.find_benchmark(*tables).collect()} == want
 
 
+def test_benchmark_hits_stay_with_their_row(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 30)
+    items = [(i, f"item{i} has its own words") for i in range(20)]
+    docs = [(None, "clean"), (None, "see item3 has its own words"), (7, "item4 has its own words"), (7, "clean too"), (None, None)]
+    tables = [spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
+    rows = decontaminate.find_benchmark(*tables).collect()
+    assert sorted((r["text"] or "", r["found"]["items"]) for r in rows) == [
+        ("", []), ("clean", []), ("clean too", []), ("item4 has its own words", ["4"]), ("see item3 has its own words", ["3"])]
+
+
 def test_license_notices_with_and_without_errors(spark):
     cases = {
         "Released under the MIT License.": (["mit"], 1), "foo relased under the mit licence bar": (["mit"], 0),
