@@ -20,10 +20,13 @@ from quotelake.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined; fill in a missing language."""
-    predicted = docs.withColumn("_language", language_predictor(docs)("text"))
-    return (predicted.filter(F.col("_language.lang") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns))
+    """Drop documents without any letter; fill in a missing language.
+
+    When no document has a language to learn from, missing languages stay null.
+    """
+    predicted = docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_language", language_predictor(docs)("text"))
+    return (predicted.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang", F.lit(UNDETERMINED))))
+            .select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

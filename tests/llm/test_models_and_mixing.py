@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from quotelake.llm import warc
 from quotelake.llm.language import identify_languages, language_predictor
 from quotelake.llm.mixing import mix_sources
@@ -23,6 +24,13 @@ def test_texts_without_letters_and_models_without_labels(spark):
         assert [r["p"]["lang"] for r in texts.select(language_predictor(docs)("text").alias("p")).collect()] == ["und", "und", "und", want]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "mots", None), (3, "12 — 3", None), (4, None, None), (5, "слово", None)]
+    for first, want in ((None, None), ("en", "en")):
+        docs = spark.createDataFrame([(*rows[0][:2], first), *rows[1:]], "doc_id long, text string, lang string")
+        assert {tuple(r) for r in keep_known_languages(spark, docs, "").select("doc_id", "lang").collect()} == {(1, want), (2, want), (5, want)}
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
     rows = score_quality(spark, medium_dir).filter("held_out").join(labels, "doc_id").collect()
