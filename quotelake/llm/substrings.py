@@ -2,17 +2,17 @@
 
 The edges of a de Bruijn graph over tokens are all windows of 50 consecutive words (k-mers); an
 edge leads from its first 49 words to its last 49. A passage that repeats across documents is a path
-that several documents walk. Writing out one row per edge would multiply the corpus, so the graph is
-compacted from the start:
+that several documents walk. Writing out one row per edge would multiply the corpus, so edges are grouped
+within each document, and the graph itself is neither built nor compacted:
 
 1. Neighbouring edges of a document that share their minimizer (the eight consecutive words with
    the least hash inside the window) form one run. A run depends only on the words it spans, so
    the interior of a shared passage is cut into the same runs in every document.
 2. Runs whose minimizer occurs in one document only cannot repeat and are set aside. The others
-   are folded by content: a join brings every occurrence to the smallest document that walks the
-   same nonbranching path, and an independent digest taken at the source coordinates of each
+   are folded by content: a join brings every occurrence to the smallest document that holds the
+   same run, and an independent digest taken at the source coordinates of each
    occurrence verifies that the words really agree.
-3. Where a minimizer leads into different contents the path branches (a passage begins, ends or
+3. Where a minimizer leads into different contents the documents part (a passage begins, ends or
    was edited there). Only these runs are expanded into single edges, which find their first
    document by an aggregate.
 4. The surviving coordinates are joined to the texts, and the words they cover are cut out.
