@@ -119,15 +119,13 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                page_id, url, html, known_digests = (c[row].as_py() for c in batch.columns)
-                digest = sha1_base32((html or "").encode())
-                first = next(x["first_id"] for x in known_digests if x["payload_digest"] == digest)
+                page_id, url, html, digest, first = (c[row].as_py() for c in batch.columns)
                 found = list(page_records(page_id, url, html, digest, first, date))
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["value"])
 
-    known = known.groupBy("known_id").agg(F.collect_list(F.struct("payload_digest", "first_id")).alias("known"))
-    (pages.select("page_id", "url", "html").join(known, F.col("page_id").eqNullSafe(F.col("known_id")))
-     .select("page_id", "url", "html", "known").mapInArrow(records, "value binary")
+    (pages.select("page_id", "url", "html", payload_digest("html").payload_digest.alias("digest"))
+     .join(known, F.col("page_id").eqNullSafe(F.col("known_id")) & (F.col("digest") == F.col("payload_digest")))
+     .select("page_id", "url", "html", "digest", "first_id").mapInArrow(records, "value binary")
      .select(F.col("value").cast("string").alias("value"))
      .write.option("lineSep", "\r\n").option("compression", "gzip").text(path))
 

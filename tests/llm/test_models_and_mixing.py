@@ -78,3 +78,14 @@ def test_archives_give_back_every_payload(spark, scratch):
     assert {r["refers_to"].split(":")[2] for r in records.filter("record_type = 'revisit'").collect()} == {"2", "3"}
     lost = records.filter("segment is null or segment <> 2")
     assert {r["record_id"].split(":")[2] for r in warc.reassemble(lost).filter("not complete").collect()} == {"3"}
+
+
+def test_pages_without_an_id_are_not_gathered(spark, scratch, monkeypatch):
+    html = [f"page {i % 40} " * 20 for i in range(60)]
+    pages = spark.createDataFrame([(None, f"http://x/{i}", t) for i, t in enumerate(html)], "page_id long, url string, html string")
+    path = os.path.join(scratch, "archive")
+    with monkeypatch.context() as without:
+        without.delattr(F, "collect_list")
+        warc.write_archive(pages, path)
+    records = warc.read_records(spark, path).collect()
+    assert sorted(r["target_uri"] for r in records if r["record_type"] == "response") == sorted(f"http://x/{i}" for i in range(60))
