@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,3 +31,16 @@ def text_function(function: Callable[[pa.Array], dict[str, object]], **fields: p
 
     evaluate.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(evaluate, from_arrow_schema(pa.schema(list(fields.items())))).asNondeterministic()
+
+
+def quoted(name: str) -> str:
+    """A column name as ``F.col`` takes it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``df`` has; names differ in more than case."""
+    taken = {c.lower() for c in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
