@@ -83,11 +83,11 @@ class Pieces:
         return at, found
 
     def neighbour(self, at: np.ndarray, step: int) -> np.ndarray:
-        """The word ``step`` places from each of ``at``, 0 where the piece ends first."""
+        """The word ``step`` places from each of ``at``, 0 where the piece ends first; signed, as Spark compares them."""
         other = at + step
         inside = (other >= 0) & (other < len(self.ids))
         other = np.where(inside, other, at)
-        return np.where(inside & (self.piece[other] == self.piece[at]), self.ids[other], np.uint64(0))
+        return np.where(inside & (self.piece[other] == self.piece[at]), self.ids[other], np.uint64(0)).view(np.int64)
 
     def text(self, at: int, length: int) -> str:
         w = self.words
@@ -267,8 +267,8 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
         scored = (weakest_cuts(hopeful, parts.unionByName(found.select("hash", "times"))).join(whole, "hash")
                   .filter(~F.col("same_neighbour") | (F.size("words") == MAX_WORDS)).filter(F.col("cut.score") >= F.col("floor")))
         order = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("n").desc(), "phrase")
-        ranked = staged(scored.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= best).select(
-            "seed", "lang", "rank", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"), "ranked")
+        ranked = staged(scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).select(
+            "seed", "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"), "ranked")
         full = ranked.filter(F.col("rank") == best).select("seed")
         open_ = state.filter("floor > 0").join(full, "seed", "left_anti")
         settled.append(ranked.join(open_, "seed", "left_anti").drop("seed"))

@@ -4,7 +4,7 @@ Rows are the leaves. The rows of one language form a tree, in the order of their
 these trees are the leaves of one last tree, in the order of the languages. Two neighbours become the
 SHA-256 of both digests; a last node without a neighbour becomes the SHA-256 of its own.
 
-Trees are built in aligned blocks of ``BLOCK`` leaves. A block's root is a leaf one level up, where blocks
+Trees are built in aligned blocks of 1,024 leaves. A block's root is a leaf one level up, where blocks
 are formed again, so a table of any size needs a handful of levels, and no task ever holds more than one
 block, also if one language has most rows. All levels are stored once and never change.
 
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from quotelake.llm.staging import prepare_text, staged
 
 BLOCK_LEVELS = 10
-BLOCK = 1 << BLOCK_LEVELS
+"""Levels of a tree that one block covers."""
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 NODE = "tree int, place long, size long, digest string"
@@ -53,57 +53,63 @@ def parent_digest(left: str, right: str = "") -> str:
     return hashlib.sha256((left + right).encode()).hexdigest()
 
 
-def _levels_in_block(size: int) -> int:
-    """Levels to climb inside a block of a tree that has ``size`` nodes on the block's lowest level."""
-    return min(BLOCK_LEVELS, (size - 1).bit_length())
-
-
-def _block_nodes(digests: list[str], levels: int) -> list[list[str]]:
-    """All nodes of a block, lowest level first."""
-    nodes = [digests]
+def _block_nodes(block: pa.Table, block_levels: int) -> list[list[str]]:
+    """All nodes of a block, lowest level first: up to the tree's root, or to the block's if the tree goes on."""
+    levels = min(block_levels, (block["size"][0].as_py() - 1).bit_length())
+    nodes = [block["digest"].to_pylist()]
     for _ in range(levels):
         below = nodes[-1]
         nodes.append([parent_digest(*below[i : i + 2]) for i in range(0, len(below), 2)])
     return nodes
 
 
-def _block_root(table: pa.Table) -> pa.Table:
-    table = table.sort_by("place")
-    tree, place, size = (table[c][0].as_py() for c in ("tree", "place", "size"))
-    root = _block_nodes(table["digest"].to_pylist(), _levels_in_block(size))[-1][0]
-    return pa.table({"tree": pa.array([tree], pa.int32()), "place": [place // BLOCK], "size": [-(-size // BLOCK)], "digest": [root]})
-
-
-def _block_proofs(nodes: pa.Table, above: pa.Table) -> pa.Table:
-    """Adds to every node of a block its siblings on the way to the top: those in the block, then the block's own."""
-    nodes = nodes.sort_by("place")
-    known = _block_nodes(nodes["digest"].to_pylist(), _levels_in_block(nodes["size"][0].as_py()))[:-1]
-    upper = above["siblings"][0].as_py()
-    siblings = [[level[(i >> n) ^ 1] for n, level in enumerate(known) if (i >> n) ^ 1 < len(level)] + upper
-                for i in range(len(nodes))]
-    return nodes.append_column("siblings", pa.array(siblings, pa.list_(pa.string())))
-
-
-def tree_levels(leaves: DataFrame) -> list[DataFrame]:
-    """The stored levels of all trees of ``leaves`` (columns of NODE, others allowed), one entry a level.
+class Forest:
+    """The stored levels of the trees of ``leaves`` (columns of NODE, others allowed).
 
     Each level holds the block roots of the one below; on the last, every tree has a single node.
     """
-    levels = [leaves]
-    while (levels[-1].agg(F.max("size")).first()[0] or 0) > 1:
-        level = levels[-1].select("tree", "place", "size", "digest")
-        levels.append(staged(level.groupBy("tree", F.shiftright("place", BLOCK_LEVELS)).applyInArrow(_block_root, NODE), "tree-level"))
-    return levels
-
 
-def _with_siblings(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """The lowest of ``levels`` with the siblings of every node; ``tops`` (tree, place, siblings) has those of the last level."""
-    known = tops
-    for level in reversed(levels[:-1]):
-        schema = T.StructType([*level.schema.fields, T.StructField("siblings", T.ArrayType(T.StringType()))])
-        known = (level.groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
-                 .cogroup(known.select("tree", "place", "siblings").groupBy("tree", "place")).applyInArrow(_block_proofs, schema))
-    return known
+    def __init__(self, leaves: DataFrame, block_levels: int):
+        self.block_levels = block_levels
+        self.levels = [leaves]
+        while (self.levels[-1].agg(F.max("size")).first()[0] or 0) > 1:
+            below = self.levels[-1].select("tree", "place", "size", "digest")
+            self.levels.append(staged(below.groupBy("tree", self._block()).applyInArrow(self._block_root(), NODE), "tree-level"))
+
+    def _block(self) -> Column:
+        return F.shiftright("place", self.block_levels).alias("block")
+
+    def _block_root(self):
+        block_levels = self.block_levels
+
+        def root(nodes: pa.Table) -> pa.Table:
+            nodes = nodes.sort_by("place")
+            tree, place, size = (nodes[c][0].as_py() for c in ("tree", "place", "size"))
+            digest = _block_nodes(nodes, block_levels)[-1][0]
+            return pa.table({"tree": pa.array([tree], pa.int32()), "place": [place >> block_levels],
+                             "size": [((size - 1) >> block_levels) + 1], "digest": [digest]})
+        return root
+
+    def _block_proofs(self):
+        block_levels = self.block_levels
+
+        def proofs(nodes: pa.Table, above: pa.Table) -> pa.Table:
+            nodes = nodes.sort_by("place")
+            known = _block_nodes(nodes, block_levels)[:-1]
+            upper = above["siblings"][0].as_py()
+            siblings = [[level[(i >> n) ^ 1] for n, level in enumerate(known) if (i >> n) ^ 1 < len(level)] + upper
+                        for i in range(len(nodes))]
+            return nodes.append_column("siblings", pa.array(siblings, pa.list_(pa.string())))
+        return proofs
+
+    def with_siblings(self, tops: DataFrame) -> DataFrame:
+        """The leaves with all siblings on their way to the top, given those of every tree's root (tree, siblings)."""
+        known = self.levels[-1].join(tops, "tree")
+        for level in reversed(self.levels[:-1]):
+            schema = T.StructType([*level.schema.fields, T.StructField("siblings", T.ArrayType(T.StringType()))])
+            known = (level.groupBy("tree", self._block())
+                     .cogroup(known.select("tree", "place", "siblings").groupBy("tree", "place")).applyInArrow(self._block_proofs(), schema))
+        return known
 
 
 def path_root(digest: str, siblings: list[str], steps: list[tuple[int, int]]) -> str:
@@ -154,7 +160,7 @@ def numbered(rows: DataFrame) -> DataFrame:
             .drop("copy", "row", "part", "of_part", "of_lang", "first", "before"))
 
 
-def manifest_versions(docs: DataFrame, found: Column | None = None) -> DataFrame:
+def manifest_versions(docs: DataFrame, found: Column | None = None, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """The manifest of ``docs`` (the columns of FIELDS) and the version of it that every row gives as it was found.
 
     ``found`` is the digest of the row as found, by default its recorded one (see ``row_digest``). Returns doc_id,
@@ -166,15 +172,14 @@ def manifest_versions(docs: DataFrame, found: Column | None = None) -> DataFrame
     rows = docs.select(F.col("lang").cast("string").alias("lang"), "doc_id", leaf.alias("digest"),
                        (leaf if found is None else found).alias("found"))
     leaves = staged(numbered(rows).drop("lang"), "numbered-leaves")
-    levels = tree_levels(leaves)
-    subroots = levels[-1].select("tree", "digest")
+    forest = Forest(leaves, block_levels)
+    subroots = forest.levels[-1].select("tree", "digest")
     trees = subroots.count()
-    last = tree_levels(subroots.select(F.lit(0).alias("tree"), F.col("tree").cast("long").alias("place"),
-                                       F.lit(trees).cast("long").alias("size"), "digest"))
-    empty = F.array().cast("array<string>")
-    tops = _with_siblings(last, last[-1].withColumn("siblings", empty)).select(F.col("place").cast("int").alias("tree"), "siblings")
-    proofs = _with_siblings(levels, levels[-1].join(tops, "tree"))
-    top = last[-1].first()
-    return proofs.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select(
+    last = Forest(subroots.select(F.lit(0).alias("tree"), F.col("tree").cast("long").alias("place"),
+                                  F.lit(trees).cast("long").alias("size"), "digest"), block_levels)
+    nothing_above = last.levels[-1].select("tree", F.array().cast("array<string>").alias("siblings")).distinct()
+    tops = last.with_siblings(nothing_above).select(F.col("place").cast("int").alias("tree"), "siblings")
+    top = last.levels[-1].first()
+    return forest.with_siblings(tops).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select(
         "doc_id", F.col("digest").alias("leaf"), "siblings", "subroot", F.lit(top and top["digest"]).cast("string").alias("root"),
         _version_root(trees)("found", "siblings", "place", "size", "tree").alias("found_root"))

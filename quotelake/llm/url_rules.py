@@ -116,7 +116,7 @@ class UrlAutomaton:
             moved = active << np.uint64(1)
             moved[:, 1:] |= active[:, :-1] >> np.uint64(63)
             active[:] = (moved & self.step[read]) | (active & self.stay[read])
-        bits = np.array(self.ends)
+        bits = np.array(self.ends, np.int64)
         found = np.empty((len(start), len(bits)), bool)
         found[by_length] = states[:, bits // 64] >> (bits % 64).astype(np.uint64) & np.uint64(1)
         return found
