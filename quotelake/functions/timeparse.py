@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 EXCHANGE_ZONE = "America/New_York"
 
-# Accepted shapes of provider time text, tried in order with strict parsers.
-_ZONED_PATTERNS = ["yyyy-MM-dd HH:mm:ssxxx", "yyyy-MM-ddxxx"]
-_WALL_PATTERNS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
+# Accepted shapes of provider time text and the length of texts that have them.
+_ZONED_PATTERNS = {"yyyy-MM-dd HH:mm:ssxxx": 25, "yyyy-MM-ddxxx": 16}
+_WALL_PATTERNS = {"yyyy-MM-dd HH:mm:ss": 19, "yyyy-MM-dd": 10}
 
 
-def _first_parse(text: Column, patterns: list[str]) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
+def _first_parse(text: Column, patterns: dict[str, int]) -> Column:
+    """The instant by the pattern whose length the text has; a failed attempt costs far more than the comparison."""
+    return F.coalesce(*[F.when(F.length(text) == n, F.try_to_timestamp(text, F.lit(p))) for p, n in patterns.items()])
 
 
 def localize(wall: Column, zone: str = EXCHANGE_ZONE) -> Column:

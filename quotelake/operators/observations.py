@@ -106,24 +106,22 @@ def observations_as_of(observations: DataFrame, as_of: str, lookback_days: int =
     )
 
 
-def observations_as_of_dates(observations: DataFrame, as_of_dates: Sequence[str],
-                             lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per as-of date and series: distinct observations known then, missing ones, last date.
+def known_on_dates(observations: DataFrame, as_of_dates: Sequence[str | dt.date], lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """``observations_as_of`` for many dates at once: one row, with its ``as_of``, for every date that selects it.
 
-    The dates are a parameter list, so each row tests them as a literal array and emits one
-    row per date it qualifies for; no join and no shuffle before the final aggregation.
+    The dates are a parameter list, so each row tests them as a literal array; there is no join.
     """
     dates = F.array(*[F.to_date(F.lit(d)) for d in as_of_dates])
-    qualifying = F.filter(
-        dates,
-        lambda d: (F.col("observation_date") >= F.date_sub(d, lookback_days))
-        & (F.col("observation_date") <= d)
-        & (F.col("realtime_start") <= d)
-        & (d <= F.col("realtime_end")),
-    )
+    qualifying = F.filter(dates, lambda d: F.col("observation_date").between(F.date_sub(d, lookback_days), d) & known_on(d))
+    return observations.select("*", F.explode(qualifying).alias("as_of"))
+
+
+def observations_as_of_dates(observations: DataFrame, as_of_dates: Sequence[str],
+                             lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per as-of date and series: distinct observations known then, missing ones, last date."""
     return (
-        observations.select("series_id", "observation_id", "value", "observation_date",
-                            F.explode(qualifying).alias("as_of"))
+        known_on_dates(observations.select("series_id", "observation_id", "value", "observation_date", "realtime_start", "realtime_end"),
+                       as_of_dates, lookback_days)
         .groupBy("as_of", "series_id")
         .agg(
             F.count_distinct("observation_id").alias("observations"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.identity import price_event_id
-from quotelake.functions.rules import Rule, all_matches, not_finite
+from quotelake.functions.rules import Rule, all_matches, computed_once, not_finite
 from quotelake.functions.text import clean_identifier, text_to_double, text_to_truncated_long
 from quotelake.functions.timeparse import exchange_date, provider_time, provider_time_iso
 
@@ -44,7 +44,7 @@ def normalize_prices(scanned: DataFrame, ingested_at: dt.datetime | Column,
     symbol = clean_identifier(F.col("path_symbol"))
     event_time = F.col("_time")["event_time"]
     source = F.lit(PROVIDER_SOURCE)
-    timed = scanned.withColumn("_time", provider_time(F.col("time_text")))
+    timed = computed_once(scanned, "_time", provider_time(F.col("time_text")))
     return timed.select(
         "file_path",
         "line_no",
@@ -92,19 +92,19 @@ def price_contract(bars: DataFrame) -> DataFrame:
     return bars.withColumn("violations", all_matches(price_rules()))
 
 
-def trailing_price_window(bars: DataFrame, as_of: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Daily bars of one download date whose New York date is within the trailing window.
+def in_trailing_year(bars: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Daily bars whose New York date is within the trailing window of their own download date (``as_of``).
 
     Both ends are included; bars without a time are excluded; repeats are kept.
     """
-    as_of_date = F.to_date(F.lit(as_of))
     local_date = exchange_date(F.col("event_time"))
-    return bars.filter(
-        (F.col("interval") == DAILY)
-        & (F.col("as_of") == as_of_date)
-        & F.col("event_time").isNotNull()
-        & local_date.between(F.date_sub(as_of_date, lookback_days), as_of_date)
-    )
+    return bars.filter((F.col("interval") == DAILY) & F.col("event_time").isNotNull()
+                       & local_date.between(F.date_sub("as_of", lookback_days), F.col("as_of")))
+
+
+def trailing_price_window(bars: DataFrame, as_of: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The bars of one download date that ``in_trailing_year`` selects."""
+    return in_trailing_year(bars.filter(F.col("as_of") == F.to_date(F.lit(as_of))), lookback_days)
 
 
 def latest_bars(bars: DataFrame, n: int = 3) -> DataFrame:

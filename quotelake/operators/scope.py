@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import clean_identifier
 
+
 def configured_ids(universe: DataFrame, column: str) -> DataFrame:
     """Distinct cleaned ids of a universe with how many entries clean to each; empties dropped."""
     cleaned = universe.select(clean_identifier(F.col(column)).alias("id")).filter(F.col("id") != "")
@@ -39,65 +43,66 @@ def scope_listing(prices: DataFrame, observations: DataFrame) -> DataFrame:
     return p.unionByName(o)
 
 
-def missing_coverage(prices: DataFrame, observations: DataFrame, symbols: DataFrame, series: DataFrame) -> DataFrame:
-    """Configured symbols without window rows and configured series without known rows."""
-    sym = configured_ids(symbols, "symbol").select("id")
-    ser = configured_ids(series, "series_id").select("id")
-    have_sym = prices.select(F.col("symbol").alias("id")).distinct()
-    have_ser = observations.select(F.col("series_id").alias("id")).distinct()
-    return sym.join(have_sym, "id", "left_anti").select(F.lit("symbol").alias("kind"), "id").unionByName(
-        ser.join(have_ser, "id", "left_anti").select(F.lit("series").alias("kind"), "id")
-    )
+def _each_date(dates: Sequence[dt.date]) -> Column:
+    return F.explode(F.array(*map(F.lit, dates))).alias("as_of")
+
 
+def missing_coverage(prices: DataFrame, observations: DataFrame, symbols: DataFrame, series: DataFrame,
+                     dates: Sequence[dt.date]) -> DataFrame:
+    """For each of ``dates``, configured symbols without window rows and configured series without known rows."""
+    def absent(kind: str, universe: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+        have = rows.select("as_of", F.col(column).alias("id")).distinct()
+        return (configured_ids(universe, column).select(_each_date(dates), "id").join(have, ["as_of", "id"], "left_anti")
+                .select("as_of", F.lit(kind).alias("kind"), "id"))
 
-def block_reasons(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame) -> DataFrame:
-    """Everything that fails the gate: one row per violation, missing id and empty dataset."""
-    spark = checked_prices.sparkSession
-    kinds = {"market_prices": checked_prices.select("violations", F.col("symbol").alias("entity"), F.col("file_path").alias("source_ref"),
-                                                    F.col("line_no").alias("line")),
+    return absent("symbol", symbols, "symbol", prices).unionByName(absent("series", series, "series_id", observations))
+
+
+def block_reasons(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Everything that fails the gate of each date: one row per violation, missing id and empty dataset."""
+    every_date = checked_prices.sparkSession.createDataFrame([(d,) for d in dates], "as_of date")
+    kinds = {"market_prices": checked_prices.select("as_of", "violations", F.col("symbol").alias("entity"),
+                                                    F.col("file_path").alias("source_ref"), F.col("line_no").alias("line")),
              "economic_observations": checked_observations.select(
-                 "violations", F.col("series_id").alias("entity"), F.concat("doc_path", F.lit("#"), "series_key").alias("source_ref"),
-                 F.col("position").alias("line"))}
+                 "as_of", "violations", F.col("series_id").alias("entity"),
+                 F.concat("doc_path", F.lit("#"), "series_key").alias("source_ref"), F.col("position").alias("line"))}
     nothing = [F.lit(None).cast("string").alias("source_ref"), F.lit(None).cast("int").alias("line")]
     dataset = F.when(F.col("kind") == "symbol", "market_prices").otherwise("economic_observations")
-    found = missing.select(dataset.alias("dataset"), F.lit("MISSING_COVERAGE").alias("code"), F.col("id").alias("entity"), *nothing)
+    found = missing.select("as_of", dataset.alias("dataset"), F.lit("MISSING_COVERAGE").alias("code"), F.col("id").alias("entity"), *nothing)
     for name, rows in kinds.items():
-        found = found.unionByName(rows.select(F.lit(name).alias("dataset"), F.explode("violations").alias("code"), "entity", "source_ref",
-                                              F.col("line").cast("int").alias("line")))
-        empty = rows.agg(F.count(F.lit(1)).alias("n")).filter("n = 0")
-        found = found.unionByName(empty.select(F.lit(name).alias("dataset"), F.lit("EMPTY_DATASET").alias("code"),
+        found = found.unionByName(rows.select("as_of", F.lit(name).alias("dataset"), F.explode("violations").alias("code"), "entity",
+                                              "source_ref", F.col("line").cast("int").alias("line")))
+        empty = every_date.join(rows.select("as_of").distinct(), "as_of", "left_anti")
+        found = found.unionByName(empty.select("as_of", F.lit(name).alias("dataset"), F.lit("EMPTY_DATASET").alias("code"),
                                                F.lit(None).cast("string").alias("entity"), *nothing))
     return found
 
 
-def gate_table(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame) -> DataFrame:
-    """Two rows (market_prices, economic_observations): rows, invalid rows, missing ids, passed.
+def gate_table(checked_prices: DataFrame, checked_observations: DataFrame, missing: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Two rows (market_prices, economic_observations) for each date: rows, invalid rows, missing ids, passed.
 
     Inputs carry a ``violations`` array. Rows, violations and missing ids are unioned and
-    counted in one aggregation; ``passed`` is the same on both rows.
+    counted in one aggregation; ``passed`` is the same on both rows of a date.
     """
-    spark = checked_prices.sparkSession
-    seed = spark.createDataFrame([("market_prices",), ("economic_observations",)], "dataset string").select(
-        "dataset", F.lit(None).cast("boolean").alias("bad"), F.lit(0).alias("miss")
-    )
+    market, economic = F.lit("market_prices"), F.lit("economic_observations")
+    # one row without a count keeps datasets that are empty in the table
+    seed = checked_prices.sparkSession.createDataFrame([(d,) for d in dates], "as_of date").select(
+        "as_of", F.explode(F.array(market, economic)).alias("dataset"), F.lit(None).cast("boolean").alias("bad"), F.lit(0).alias("miss"))
     facts = (
-        checked_prices.select(F.lit("market_prices").alias("dataset"), (F.size("violations") > 0).alias("bad"),
-                              F.lit(0).alias("miss"))
-        .unionByName(checked_observations.select(F.lit("economic_observations").alias("dataset"),
-                                                 (F.size("violations") > 0).alias("bad"), F.lit(0).alias("miss")))
-        .unionByName(missing.select(
-            F.when(F.col("kind") == "symbol", F.lit("market_prices")).otherwise(F.lit("economic_observations")).alias("dataset"),
-            F.lit(None).cast("boolean").alias("bad"), F.lit(1).alias("miss")))
+        checked_prices.select("as_of", market.alias("dataset"), (F.size("violations") > 0).alias("bad"), F.lit(0).alias("miss"))
+        .unionByName(checked_observations.select("as_of", economic.alias("dataset"), (F.size("violations") > 0).alias("bad"), F.lit(0).alias("miss")))
+        .unionByName(missing.select("as_of", F.when(F.col("kind") == "symbol", market).otherwise(economic).alias("dataset"),
+                                    F.lit(None).cast("boolean").alias("bad"), F.lit(1).alias("miss")))
         .unionByName(seed)
     )
-    counts = facts.groupBy("dataset").agg(
+    counts = facts.groupBy("as_of", "dataset").agg(
         F.count("bad").alias("rows"),
         F.count_if(F.col("bad")).alias("invalid_rows"),
         F.sum("miss").cast("bigint").alias("missing_ids"),
     )
     ok = (F.col("rows") > 0) & (F.col("invalid_rows") == 0) & (F.col("missing_ids") == 0)
-    passed = F.min(ok.cast("int")).over(Window.partitionBy(F.lit(0))) == 1
-    return counts.select("dataset", "rows", "invalid_rows", "missing_ids", passed.alias("passed"))
+    passed = F.min(ok.cast("int")).over(Window.partitionBy("as_of")) == 1
+    return counts.select("as_of", "dataset", "rows", "invalid_rows", "missing_ids", passed.alias("passed"))
 
 
 def series_scope_report(symbols: DataFrame, series: DataFrame, symbols_in_data: DataFrame,

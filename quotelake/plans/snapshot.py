@@ -56,65 +56,76 @@ OBSERVATION_OUTPUT = ["series_id", "observation_date", "value", "realtime_start"
 
 @dataclass
 class SnapshotInputs:
-    """Scoped, contract-checked rows of one date (each with a ``violations`` column)."""
+    """Scoped, contract-checked rows of one or more dates, each row with its ``as_of`` and ``violations``."""
 
-    as_of: dt.date
+    dates: list[dt.date]
     prices: DataFrame
     observations: DataFrame
     missing: DataFrame
     raw_prices: DataFrame
     """Every provider row of the configured symbols as received, whatever its time."""
 
+    @property
+    def as_of(self) -> dt.date:
+        """The date, if there is one only."""
+        (day,) = self.dates
+        return day
+
+    def of(self, day: dt.date) -> SnapshotInputs:
+        """The rows of one of the dates."""
+        frames = (self.prices, self.observations, self.missing, self.raw_prices)
+        return SnapshotInputs([day], *[f.filter(F.col("as_of") == F.lit(day)) for f in frames])
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def window_rows(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime, feed: Feed = LANDED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Trailing-window daily bars, observations known on ``as_of``, and the provider's price rows as received."""
+def inputs_of_dates(spark: SparkSession, tables_dir: str, dates: list[str], ingested_at: dt.datetime = DEFAULT_INGESTED_AT,
+                    store_rows: bool = False, feed: Feed = LANDED) -> SnapshotInputs:
+    """Scope and check the rows of all ``dates`` in one scan of the exports and one of the documents.
+
+    With ``store_rows`` they are computed once, stored by date and read back.
+    """
     prepare(spark)
-    lines = restrict_files(_read(spark, tables_dir, feed.exports), price_ops.DAILY, as_of)
-    scanned = scan_price_exports(lines)
-    bars = price_ops.normalize_prices(scanned, ingested_at)
-    window = price_ops.trailing_price_window(bars, as_of)
+    of_dates = reduce(lambda a, b: a | b, [F.col("file_path").contains(f"as_of={d}/") for d in dates])
+    scanned = scan_price_exports(restrict_files(_read(spark, tables_dir, feed.exports), price_ops.DAILY).filter(of_dates))
+    window = price_ops.in_trailing_year(price_ops.normalize_prices(scanned, ingested_at))
     payloads = scan_series_payloads(_read(spark, tables_dir, feed.documents))
-    observations = obs_ops.observations_as_of(obs_ops.normalize_observations(payloads, ingested_at), as_of)
-    return window, observations, scanned
-
-
-def snapshot_inputs(spark: SparkSession, tables_dir: str, as_of: str,
-                    ingested_at: dt.datetime = DEFAULT_INGESTED_AT, store_rows: bool = False,
-                    feed: Feed = LANDED) -> SnapshotInputs:
-    """Scope and check the rows of one date; with ``store_rows`` they are computed once and read back."""
-    window, observations, scanned = window_rows(spark, tables_dir, as_of, ingested_at, feed)
+    known = obs_ops.known_on_dates(obs_ops.normalize_observations(payloads, ingested_at), dates)
     symbols = _read(spark, tables_dir, feed.symbols)
     series = _read(spark, tables_dir, feed.series)
-    prices, obs = scope_ops.scope_rows(window, observations, symbols, series)
+    prices, obs = scope_ops.scope_rows(window, known, symbols, series)
     prices = price_ops.price_contract(prices)
     obs = obs_ops.observation_contract(obs)
     raw = scanned.withColumn("symbol", clean_identifier(F.col("path_symbol"))).join(
         scope_ops.configured_ids(symbols, "symbol").select(F.col("id").alias("symbol")), "symbol", "left_semi")
     if store_rows:
-        prices, obs, raw = (written_once(rows, "snapshot-rows") for rows in (prices, obs, raw))
+        prices, obs, raw = (written_once(rows, "snapshot-rows", "as_of") for rows in (prices, obs, raw))
     # configured ids only: coverage can be read off the scoped rows, without another scan
-    missing = scope_ops.missing_coverage(prices, obs, symbols, series)
-    return SnapshotInputs(dt.date.fromisoformat(as_of), prices, obs, missing, raw)
+    days = [dt.date.fromisoformat(d) for d in dates]
+    return SnapshotInputs(days, prices, obs, scope_ops.missing_coverage(prices, obs, symbols, series, days), raw)
+
+
+def snapshot_inputs(spark: SparkSession, tables_dir: str, as_of: str, ingested_at: dt.datetime = DEFAULT_INGESTED_AT,
+                    store_rows: bool = False, feed: Feed = LANDED) -> SnapshotInputs:
+    """Scope and check the rows of one date."""
+    return inputs_of_dates(spark, tables_dir, [as_of], ingested_at, store_rows, feed)
 
 
 def raw_frames(inputs: SnapshotInputs) -> dict[str, DataFrame]:
-    """Provider rows as received, with the provider name and the request window."""
-    start = F.date_sub(F.lit(inputs.as_of), price_ops.LOOKBACK_DAYS)
-    window = [F.date_format(start, "yyyy-MM-dd").alias("window_start"),
-              F.lit(inputs.as_of.isoformat()).alias("window_end")]
+    """Provider rows as received, with the provider name and the request window, by provider."""
+    window = [F.date_format(F.date_sub("as_of", price_ops.LOOKBACK_DAYS), "yyyy-MM-dd").alias("window_start"),
+              F.date_format("as_of", "yyyy-MM-dd").alias("window_end")]
     market = inputs.raw_prices.select(
-        F.lit(price_ops.PROVIDER_SOURCE).alias("provider"), *window,
+        "as_of", F.lit(price_ops.PROVIDER_SOURCE).alias("provider"), *window,
         "symbol", "interval", provider_time_iso(F.col("time_text")).alias("event_time"), "time_text",
         F.col("open_text").alias("open"), F.col("high_text").alias("high"), F.col("low_text").alias("low"),
         F.col("close_text").alias("close"), F.col("adj_close_text").alias("adj_close"),
         F.col("volume_text").alias("volume"),
     )
     fred = inputs.observations.select(
-        F.lit(obs_ops.PROVIDER_SOURCE).alias("provider"), *window,
+        "as_of", F.lit(obs_ops.PROVIDER_SOURCE).alias("provider"), *window,
         "series_key", F.col("observation_date").cast("string").alias("date"),
         F.col("realtime_start").cast("string").alias("realtime_start"),
         F.col("realtime_end").cast("string").alias("realtime_end"),
@@ -128,31 +139,46 @@ def curated_frames(inputs: SnapshotInputs, valid_only: bool = True) -> dict[str,
     if valid_only:
         prices = prices.filter(F.size("violations") == 0)
         obs = obs.filter(F.size("violations") == 0)
-    return {"market_prices": prices.select(*BAR_OUTPUT), "economic_observations": obs.select(*OBSERVATION_OUTPUT)}
+    return {"market_prices": prices.select("as_of", *BAR_OUTPUT), "economic_observations": obs.select("as_of", *OBSERVATION_OUTPUT)}
 
 
-def _fingerprinted(frames: dict[str, tuple[DataFrame, Callable[[], None]]], exclude: tuple[str, ...] = ("ingested_at",)) -> dict[str, Dataset]:
-    """The fingerprints of all ``frames``, each given with its writer, from one job."""
-    parts = [digest(f, digest_columns(f, exclude)).select(F.lit(name).alias("name"), "rows", "digest") for name, (f, _) in frames.items()]
-    return {r["name"]: Dataset(r["digest"], int(r["rows"]), frames[r["name"]][1]) for r in reduce(DataFrame.unionByName, parts).collect()}
+# The name under which each provider's rows of the daily snapshot lie among its raw datasets.
+RAW_DATASETS = {price_ops.PROVIDER_SOURCE: "prices", obs_ops.PROVIDER_SOURCE: "observations"}
+Frames = dict[str, tuple[DataFrame, Callable[[DataFrame, dt.date], None]]]
 
 
-def _raw_writers(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[DataFrame, Callable[[], None]]]:
-    return {f"raw_{p}": (f, partial(write_raw, store, p, f, inputs.as_of)) for p, f in raw_frames(inputs).items()}
+def _raw_writers(store: SnapshotStore, inputs: SnapshotInputs) -> Frames:
+    return {f"raw_{p}": (f, partial(write_raw, store, p, RAW_DATASETS[p])) for p, f in raw_frames(inputs).items()}
 
 
-def _curated_writers(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, tuple[DataFrame, Callable[[], None]]]:
-    return {n: (f, partial(write_curated, store, n, f, inputs.as_of)) for n, f in curated_frames(inputs).items()}
+def _curated_writers(store: SnapshotStore, inputs: SnapshotInputs) -> Frames:
+    return {n: (f, partial(write_curated, store, n)) for n, f in curated_frames(inputs).items()}
+
+
+def _fingerprinted(frames: Frames, dates: list[dt.date]) -> dict[dt.date, dict[str, Dataset]]:
+    """The datasets of every date with their fingerprints, all from one job. ``frames`` has rows with ``as_of``, and how to write one date's."""
+    def dataset(name: str, day: dt.date, rows: int, value: str) -> Dataset:
+        frame, write = frames[name]
+        return Dataset(value, rows, lambda: write(frame.filter(F.col("as_of") == F.lit(day)).drop("as_of"), day))
+
+    parts = [digest(f, digest_columns(f, ("ingested_at", "as_of")), ["as_of"]).select(F.lit(name).alias("name"), "as_of", "rows", "digest")
+             for name, (f, _) in frames.items()]
+    found = {(r["as_of"], r["name"]): r for r in reduce(DataFrame.unionByName, parts).filter(F.col("as_of").isin(dates)).collect()}
+    return {day: {name: dataset(name, day, int(r["rows"]), r["digest"]) if (r := found.get((day, name))) else dataset(name, day, 0, EMPTY)
+                  for name in frames} for day in dates}
+
+
+EMPTY = "empty"
 
 
 def write_raw_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, str]:
-    """Write the raw provider snapshots that changed; the status of each."""
-    return store.write_changed(inputs.as_of, _fingerprinted(_raw_writers(store, inputs)))
+    """Write the raw provider snapshots of one date that changed; the status of each."""
+    return store.write_changed(inputs.as_of, _fingerprinted(_raw_writers(store, inputs), inputs.dates)[inputs.as_of])
 
 
 def write_curated_datasets(store: SnapshotStore, inputs: SnapshotInputs) -> dict[str, str]:
-    """Write the curated datasets that changed; the status of each. An empty dataset is an error."""
-    datasets = _fingerprinted(_curated_writers(store, inputs))
+    """Write the curated datasets of one date that changed; the status of each. An empty dataset is an error."""
+    datasets = _fingerprinted(_curated_writers(store, inputs), inputs.dates)[inputs.as_of]
     empty = sorted(name for name, d in datasets.items() if d.rows == 0)
     if empty:
         raise EmptyDatasetError(f"refusing to write empty curated datasets: {', '.join(empty)}")
@@ -166,40 +192,40 @@ def manifest_frame(spark: SparkSession, as_of: dt.date, price_rows: int, observa
     return audit_ops.audit_summary(counts)
 
 
-def gate_rows(inputs: SnapshotInputs) -> list:
-    return scope_ops.gate_table(inputs.prices, inputs.observations, inputs.missing).collect()
-
-
 class GateFailed(RuntimeError):
     """The validation gate failed; nothing was written."""
 
 
-def run_snapshot(spark: SparkSession, tables_dir: str, store: SnapshotStore, as_of: str,
-                 ingested_at: dt.datetime = DEFAULT_INGESTED_AT, feed: Feed = LANDED) -> list[tuple]:
-    """The whole job for one date on ``store``; returns ``(as_of, dataset, rows, status)`` rows.
+def run_snapshots(spark: SparkSession, tables_dir: str, store: SnapshotStore, dates: list[str],
+                  ingested_at: dt.datetime = DEFAULT_INGESTED_AT, feed: Feed = LANDED) -> list[tuple]:
+    """The whole job for each date in ascending order on ``store``; returns ``(as_of, dataset, rows, status)`` rows.
 
-    A blocked run writes no dataset: it withdraws the date's manifest, so that no earlier run passes for a
-    complete snapshot, and stores what blocked it (``SnapshotStore.blocked_path``). Otherwise the changed
+    The rows of all dates, their gates and their fingerprints are computed together; only the decisions what to write are
+    taken date by date. A blocked date writes no dataset: it withdraws the date's manifest, so that no earlier run passes
+    for a complete snapshot, and stores what blocked it (``SnapshotStore.blocked_path``). Otherwise the changed
     datasets are written, and the manifest last.
     """
-    inputs = snapshot_inputs(spark, tables_dir, as_of, ingested_at, True, feed)
-    gate = {r["dataset"]: r for r in gate_rows(inputs)}
-    price_rows = int(gate["market_prices"]["rows"])
-    obs_rows = int(gate["economic_observations"]["rows"])
-    day = inputs.as_of
-    datasets = [("market_raw", price_rows), ("fred_raw", obs_rows), ("market_curated", price_rows),
-                ("economic_curated", obs_rows), ("audit", 1)]
-    if not gate["market_prices"]["passed"]:
-        store.remove_manifest(day)
-        scope_ops.block_reasons(inputs.prices, inputs.observations, inputs.missing).write.mode("overwrite").parquet(
-            store.blocked_path(day))
-        return [(day, name, rows, BLOCKED) for name, rows in datasets]
-
-    status = store.write_changed(day, _fingerprinted(_raw_writers(store, inputs) | _curated_writers(store, inputs)))
-    manifest = manifest_frame(spark, day, price_rows, obs_rows)
-    status |= store.write_changed(day, _fingerprinted({MANIFEST: (manifest, partial(write_manifest, store, manifest, day))}))
-    stored_as = ["raw_yfinance", "raw_fred", "market_prices", "economic_observations", MANIFEST]
-    return [(day, name, rows, status[key]) for (name, rows), key in zip(datasets, stored_as)]
+    inputs = inputs_of_dates(spark, tables_dir, sorted(set(dates)), ingested_at, True, feed)
+    gate = {(r["as_of"], r["dataset"]): r for r in scope_ops.gate_table(inputs.prices, inputs.observations, inputs.missing, inputs.dates).collect()}
+    passed = [d for d in inputs.dates if gate[d, "market_prices"]["passed"]]
+    datasets = _fingerprinted(_raw_writers(store, inputs) | _curated_writers(store, inputs), passed) if passed else {}
+    report = []
+    for day in inputs.dates:
+        price_rows, obs_rows = (int(gate[day, name]["rows"]) for name in ("market_prices", "economic_observations"))
+        if day in datasets:
+            manifest = manifest_frame(spark, day, price_rows, obs_rows)
+            stamp = Dataset(digest(manifest, manifest.columns).first()["digest"], 1, partial(write_manifest, store, manifest, day))
+            status = store.write_changed(day, datasets[day] | {MANIFEST: stamp})
+        else:
+            status = {}
+            store.remove_manifest(day)
+            one = inputs.of(day)
+            scope_ops.block_reasons(one.prices, one.observations, one.missing, one.dates).drop("as_of").write.mode("overwrite").parquet(
+                store.blocked_path(day))
+        report += [(day, name, rows, status.get(key, BLOCKED)) for name, rows, key in (
+            ("market_raw", price_rows, "raw_yfinance"), ("fred_raw", obs_rows, "raw_fred"), ("market_curated", price_rows, "market_prices"),
+            ("economic_curated", obs_rows, "economic_observations"), ("audit", 1, MANIFEST))]
+    return report
 
 
 STATUS_SCHEMA = "as_of date, dataset string, rows bigint, status string"
@@ -213,7 +239,7 @@ def daily_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
                    ingested_at: dt.datetime = DEFAULT_INGESTED_AT, store: SnapshotStore | None = None) -> DataFrame:
     """Run the daily snapshot for one date; report rows and status per dataset."""
     store = store or _new_store(spark, "snapshot")
-    return spark.createDataFrame(run_snapshot(spark, tables_dir, store, as_of, ingested_at), STATUS_SCHEMA)
+    return spark.createDataFrame(run_snapshots(spark, tables_dir, store, [as_of], ingested_at), STATUS_SCHEMA)
 
 
 def snapshot_backfill(spark: SparkSession, tables_dir: str, dates: list[str] | None = None,
@@ -224,10 +250,7 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, dates: list[str] | N
     A blocked date writes nothing and does not stop the later ones.
     """
     store = store or _new_store(spark, "backfill")
-    rows = []
-    for as_of in sorted(dates or DEFAULT_BACKFILL_DATES):
-        rows += run_snapshot(spark, tables_dir, store, as_of, ingested_at, feed)
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    return spark.createDataFrame(run_snapshots(spark, tables_dir, store, dates or DEFAULT_BACKFILL_DATES, ingested_at, feed), STATUS_SCHEMA)
 
 
 def scope_to_universe(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -238,23 +261,20 @@ def scope_to_universe(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
 
 def missing_coverage(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Configured symbols and series without rows for ``as_of``."""
-    return snapshot_inputs(spark, tables_dir, as_of).missing
+    return snapshot_inputs(spark, tables_dir, as_of).missing.select("kind", "id")
 
 
 def batch_gate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whether the snapshot of ``as_of`` may be written, with the counts behind the decision."""
     inputs = snapshot_inputs(spark, tables_dir, as_of)
-    return scope_ops.gate_table(inputs.prices, inputs.observations, inputs.missing)
+    return scope_ops.gate_table(inputs.prices, inputs.observations, inputs.missing, inputs.dates).drop("as_of")
 
 
 def snapshot_block_reasons(spark: SparkSession, tables_dir: str, dates: list[str] | None = None) -> DataFrame:
     """Everything that blocks the snapshot of each date; a date without rows passes the gate."""
-    parts = []
-    for as_of in dates or DEFAULT_BACKFILL_DATES:
-        inputs = snapshot_inputs(spark, tables_dir, as_of)
-        parts.append(scope_ops.block_reasons(inputs.prices, inputs.observations, inputs.missing)
-                     .select(F.lit(inputs.as_of).alias("as_of"), "dataset", "code", "entity", "source_ref", "line"))
-    return reduce(DataFrame.unionByName, parts)
+    inputs = inputs_of_dates(spark, tables_dir, dates or DEFAULT_BACKFILL_DATES, store_rows=True)
+    return scope_ops.block_reasons(inputs.prices, inputs.observations, inputs.missing, inputs.dates).select(
+        "as_of", "dataset", "code", "entity", "source_ref", "line")
 
 
 def require_gate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> None:
@@ -270,7 +290,7 @@ def logical_digest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     inputs = snapshot_inputs(spark, tables_dir, as_of)
     parts = []
     for name, frame in curated_frames(inputs, valid_only=False).items():
-        d = digest(frame, digest_columns(frame))
+        d = digest(frame, digest_columns(frame, ("ingested_at", "as_of")))
         parts.append(d.select(F.lit(name).alias("dataset"), F.lit(inputs.as_of).alias("as_of"), "rows", "digest"))
     return parts[0].unionByName(parts[1])
 
@@ -280,7 +300,7 @@ def raw_digest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
     inputs = snapshot_inputs(spark, tables_dir, as_of)
     parts = []
     for provider, frame in raw_frames(inputs).items():
-        d = digest(frame, frame.columns)
+        d = digest(frame, digest_columns(frame, ("as_of",)))
         parts.append(d.select(F.lit(provider).alias("provider"), F.lit(inputs.as_of).alias("as_of"), "rows", "digest"))
     return parts[0].unionByName(parts[1])
 
@@ -327,7 +347,8 @@ def raw_series_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
         "doc_path", "series_key", "metadata", obs_ops.elements_as_of(F.col("observations"), as_of).alias("observations")), "series-rows")
     day = dt.date.fromisoformat(as_of)
     stored = rows.withColumns({"window_start": F.lit((day - dt.timedelta(days=price_ops.LOOKBACK_DAYS)).isoformat()), "window_end": F.lit(as_of)})
-    store.write_changed(day, _fingerprinted({"series_entries": (stored, partial(write_raw, store, obs_ops.PROVIDER_SOURCE, stored, day))}))
+    frames = {"series_entries": (stored.withColumn("as_of", F.lit(day)), partial(write_raw, store, obs_ops.PROVIDER_SOURCE, "series"))}
+    store.write_changed(day, _fingerprinted(frames, [day])[day], in_manifest=False)
     return rows
 
 
@@ -347,7 +368,7 @@ def write_curated_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DE
 def write_audit(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the snapshot of ``as_of`` on a new store and read back the manifests written."""
     store = _new_store(spark, "audit")
-    run_snapshot(spark, tables_dir, store, as_of)
+    run_snapshots(spark, tables_dir, store, [as_of])
     return read_manifests(store).select(
         "as_of", "manifest_as_of", "run_id",
         F.col("counts.market_prices").alias("market_prices"),

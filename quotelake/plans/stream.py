@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.digest import JSON_OPTIONS
 from quotelake.schemas import ENVELOPE
 from quotelake.session import new_work_dir, prepare
-from quotelake.streaming import pipeline
+from quotelake.streaming import corrections, pipeline
 from quotelake.tables import table_path
 
 
@@ -87,3 +87,10 @@ def kafka_envelope(spark: SparkSession, bootstrap_servers: str, topic: str = "pr
 def stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows committed on each side of one run of the stream job."""
     return scan_stream_outputs(spark, tables_dir).groupBy("side").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every correction of a bar in the landed messages, as committed by one run of the corrections job."""
+    root = new_work_dir(spark, "corrections")
+    corrections.run_corrections(message_stream(spark, tables_dir), root)
+    return corrections.read_corrections(spark, root)

@@ -56,8 +56,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written_once(df: DataFrame, name: str) -> DataFrame:
+def written_once(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Store ``df`` as Parquet under the shared root and return the stored table, for rows read several times."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

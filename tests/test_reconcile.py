@@ -39,6 +39,7 @@ def test_series_entries_are_kept_as_received(spark, scratch):
     assert rows["a.json"]["metadata"] == {"popularity": "43", "own field": None, "tags": '["x",1]'}
     assert [o.asDict() for o in rows["a.json"]["observations"]] == [known, known]
     assert rows["b.json"]["metadata"] is None and rows["b.json"]["observations"] == []
-    files = sorted(os.listdir(store.raw_path("fred") + "/as_of=2026-06-30"))
+    folder = store.raw_path("fred") + "/as_of=2026-06-30/dataset=series"
+    files = sorted(os.listdir(folder))
     raw_series_snapshot(spark, scratch, "2026-06-30", store)
-    assert sorted(os.listdir(store.raw_path("fred") + "/as_of=2026-06-30")) == files
+    assert sorted(os.listdir(folder)) == files

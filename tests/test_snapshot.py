@@ -120,3 +120,29 @@ def test_raw_snapshot_keeps_rows_with_unreadable_or_old_times(spark, scratch):
     assert {"soon", "2001-01-02"} <= {r["time_text"] for r in spark.read.json(store.raw_path("yfinance")).collect()}
     counts = {r["provider"]: r["rows"] for r in snap.raw_digest(spark, tables, AS_OF).collect()}
     assert counts["yfinance"] == 5
+
+
+def test_series_and_daily_snapshot_share_a_store(spark, scratch):
+    tables = land(spark, os.path.join(scratch, "tables"))
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    snap.daily_snapshot(spark, tables, AS_OF, store=store)
+    rows = lambda dataset: sorted(map(str, spark.read.json(f"{store.raw_path('fred')}/as_of={AS_OF}/dataset={dataset}").collect()))
+    observations, manifest = rows("observations"), read_manifests(store).first()
+    snap.raw_series_snapshot(spark, tables, AS_OF, store)
+    assert rows("observations") == observations and len(observations) == 2 and len(rows("series")) == 1
+    assert read_manifests(store).first() == manifest
+    assert {s for _, s in statuses(snap.daily_snapshot(spark, tables, AS_OF, store=store)).values()} == {"unchanged"}
+    assert rows("observations") == observations and len(rows("series")) == 1
+
+
+def test_scoped_rows_are_listed_by_kind(spark, scratch):
+    tables = land(spark, os.path.join(scratch, "tables"))
+    extra = "landing/prices/interval=1d/as_of=2026-06-30/OTHER.csv"  # not configured
+    spark.createDataFrame([(extra, 1, "Date,Close"), (extra, 2, "2026-06-29,1")], EXPORT_LINES).write.mode("append").parquet(
+        os.path.join(tables, "export_lines.parquet"))
+    folder = "landing/prices/interval=1d/as_of=2026-06-30/"
+    got = sorted((r["kind"], r["source_ref"], r["line"], r["entity"]) for r in snap.scope_to_universe(spark, tables, AS_OF).collect())
+    positions = [line for kind, _, line, _ in got if kind == "observation"]
+    assert got == [("observation", "d.json#GDP", p, "GDP") for p in positions] + [
+        ("price", folder + "AAA.csv", 2, "AAA"), ("price", folder + "AAA.csv", 3, "AAA"), ("price", folder + "bbb.csv", 2, "BBB")]
+    assert len(positions) == 2
