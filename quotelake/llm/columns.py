@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,3 +45,27 @@ def unused_name(df: DataFrame, stem: str) -> str:
     while stem in taken:
         stem += "_"
     return stem
+
+
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def others_apart(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``function`` of a table of documents see only their usual columns, whatever others the table has.
+
+    The others travel along in one struct, so their names can neither clash with working columns nor need quoting. They
+    come back in their places; a column that the function adds under the name of one replaces it.
+    """
+    @wraps(function)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        usual = [c for c in docs.columns if c in DOCUMENT_COLUMNS]
+        others = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+        if not others:
+            return function(docs, *args, **options)
+        packed = F.struct(*[F.col(quoted(c)).alias(f"c{n}") for n, c in enumerate(others)]).alias("other_columns")
+        done = function(docs.select(*usual, packed), *args, **options)
+        added = [c for c in done.columns if c not in usual and c != "other_columns"]
+        replaced = {c.lower() for c in added}
+        place = {c: F.col(f"other_columns.c{n}").alias(c) for n, c in enumerate(others)} | {c: F.col(c) for c in usual}
+        return done.select(*[place[c] for c in docs.columns if c.lower() not in replaced], *[F.col(c) for c in added])
+    return run

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.columns import LONG, TEXT, text_function
+from quotelake.llm.columns import LONG, TEXT, others_apart, text_function
 from quotelake.llm.staging import prepare_text, staged
 from quotelake.llm.words import ALPHANUMERIC, Words, covered, mix
 from quotelake.tables import table_path
@@ -139,6 +139,7 @@ def benchmark_finders(benchmark: DataFrame) -> Iterator:
         yield _finder(compile_patterns([tuple(r) for r in items.filter(block == n).collect()]))
 
 
+@others_apart
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "found") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, hits (positions of words inside any
     occurrence) and items (ids of the items that occur, sorted)."""
@@ -154,6 +155,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "found") -
     return docs
 
 
+@others_apart
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a passage of a benchmark item."""
+    return find_benchmark(docs, benchmark, "found").filter("size(found.hits) = 0").drop("found")
+
+
 def decontamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document: words hit and items seen."""
     prepare_text(spark)

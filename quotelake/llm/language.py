@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.columns import DOUBLE, TEXT, text_function
-from quotelake.llm.staging import prepare_text
+from quotelake.llm.columns import DOUBLE, TEXT, others_apart, text_function
+from quotelake.llm.staging import prepare_text, staged
 from quotelake.llm.words import ALPHANUMERIC, Words
 from quotelake.tables import table_path
 
@@ -41,6 +41,7 @@ FAMILIES = {
 """Language codes by family; a code that is not listed is a family of its own."""
 
 SLOT_BITS = 13
+PARTS = 16
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
 
@@ -128,10 +129,13 @@ def language_predictor(docs: DataFrame):
     """Learn from ``docs`` (doc_id, text, lang) and return a column function of a text: a struct of
     lang and score."""
     prepare_text(docs.sparkSession)
-    # the choice moves ids only; the texts of the chosen documents are read in place
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.filter("lang is not null and doc_id is not null").select("doc_id", "lang")
-              .withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct())
+    # The choice moves ids only, first among parts of a language, so that no task ranks all of it. It is stored, and
+    # being small joins by broadcast: the texts of the chosen documents are read in place.
+    chosen = docs.filter("lang is not null and doc_id is not null").select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_PER_LANGUAGE).drop("nth")
+    chosen = staged(chosen.select("doc_id").distinct(), "training-ids")
     sample = (docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
               .select("lang", trigram_frequencies("text").alias("f")).filter("size(f.slots) > 0").select("lang", "f.*").toArrow())
     x = np.zeros((len(sample), 1 << SLOT_BITS), np.float32)
@@ -159,6 +163,13 @@ def language_predictor(docs: DataFrame):
     return text_function(predict, lang=TEXT, score=DOUBLE)
 
 
+@others_apart
+def with_language(docs: DataFrame) -> DataFrame:
+    """``docs`` with missing languages predicted by what the others teach; they stay null if none teaches any."""
+    predicted = docs.withColumn("predicted", language_predictor(docs)("text"))
+    return predicted.withColumn("lang", F.coalesce("lang", F.nullif("predicted.lang", F.lit(UNDETERMINED)))).drop("predicted")
+
+
 def held_out(share: int) -> Column:
     """Checksum of the doc_id modulo ``share``, by which documents are kept out of training."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % share

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in shuffled order, repeated up to three times. A document
-leaves its queue at a virtual time: the words its source has sent up to and including it, divided by
+leaves its queue at a virtual time: the words its source has sent up to the middle of it, divided by
 the source's target. Taking documents in order of virtual time serves all sources in proportion
-to their targets at every moment; the mix ends where the next document would exceed the total budget.
+to their targets at every moment, to half a document; the mix ends with the last document of which at least
+half fits in the total budget.
 
 No queue is sorted in one task. The shuffle order is cut into ranges of a few thousand documents per
 source; running totals are taken within a range and over the short table of range totals. The global
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.llm.columns import others_apart
 from quotelake.llm.staging import prepare_text, staged
 from quotelake.tables import table_path
 
@@ -61,7 +63,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def _leaves(turn: Column | int) -> Column:
     """Virtual time, source and place in the queue at which a document leaves for the n-th time."""
     sent = F.col("sent") + turn * F.col("source_size")
-    return F.struct((sent / F.col("target")).alias("time"), F.col("place").alias("place"), sent.alias("sent"))
+    return F.struct(((sent - F.col("size") / 2) / F.col("target")).alias("time"), F.col("place").alias("place"), sent.alias("sent"))
 
 
 def row_hash() -> Column:
@@ -69,11 +71,11 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+@others_apart
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Documents that are in the mix, with a column ``copies``: how often each is to be read."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy("row_hash").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, row_hash() == F.col("row_hash")).select(
-        *[docs[c] for c in docs.columns if c != "copies"], F.col("_copies").alias("copies"))
+    copies = mix_sources(docs).filter("copies > 0").groupBy("row_hash").agg(F.max("copies").alias("copies"))
+    return docs.join(copies, row_hash() == F.col("row_hash")).drop("row_hash")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         order = Window.orderBy("leaves").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         last = (departures.filter(F.col("slice") == cut["slice"])
                 .withColumn("until", F.sum("size").over(order) + (cut["until"] - cut["words"]))
-                .filter(F.col("until") <= budget).agg(F.max("leaves").alias("leaves")).first()["leaves"])
+                .filter(F.col("until") - F.col("size") / 2 <= budget).agg(F.max("leaves").alias("leaves")).first()["leaves"])
         end = (F.struct(F.lit(last["time"]), F.lit(last["place"]), F.lit(last["sent"]).cast("long")) if last
                else F.struct(F.lit(cut["slice"] / slices), F.lit(0), F.lit(0).cast("long")))
         taken = sum((F.when(_leaves(n) <= end, 1).otherwise(0) for n in range(MAX_REPEATS)), F.lit(0))

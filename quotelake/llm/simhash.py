@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.columns import LONG, text_function
+from quotelake.llm.columns import LONG, others_apart, text_function
 from quotelake.llm.components import connected_components
 from quotelake.llm.staging import prepare_text, staged
 from quotelake.llm.words import SPACED, Words
@@ -111,6 +111,18 @@ def links(fingerprints: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _row_key() -> list[Column]:
+    """128 bits that tell rows with another doc_id or text apart."""
+    return [F.xxhash64("doc_id", "text").alias("key"), F.xxhash64(F.lit(1), "text", "doc_id").alias("check")]
+
+
+def _with_root(fingerprints: DataFrame) -> DataFrame:
+    """``fingerprints``, each listed once, with ``root``: a value that exactly those of its group share."""
+    labels = connected_components(links(fingerprints.select("fingerprint")))
+    return (fingerprints.join(labels, F.col("fingerprint") == F.col("node"), "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")).drop("node"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """SimHash groups of ``docs`` (doc_id, text): one row per input row with its component.
 
@@ -118,21 +130,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     prepare_text(docs.sparkSession)
     hashed = staged(docs.select("doc_id", fingerprint_text("text").fingerprint.alias("fingerprint")), "fingerprints")
-    distinct = staged(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    labels = connected_components(links(distinct.select("fingerprint")))
-    rooted = (distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    rooted = _with_root(staged(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return hashed.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@others_apart
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each SimHash group, the one with the smallest doc_id; rows that share it count as
-    one document, and documents without an id stay."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """One document of each SimHash group: the one with the smallest doc_id, or any if all lack one.
+
+    Documents are told apart by id and text, so different texts under one id, or without an id, are judged like any others.
+    """
+    prepare_text(docs.sparkSession)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *_row_key())).alias("first")
+    per_print = docs.withColumn("fingerprint", fingerprint_text("text").fingerprint).groupBy("fingerprint").agg(first)
+    kept = _with_root(staged(per_print, "distinct-fingerprints")).groupBy("root").agg(F.min("first").alias("first"))
+    # the join deals equal rows to one task, where all but one of them go
+    return (docs.select("*", *_row_key()).join(kept.select("first.key", "first.check"), ["key", "check"], "left_semi")
+            .dropDuplicates(["key", "check"]).drop("key", "check"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotelake.llm.columns import LONG, TEXT
+from quotelake.llm.columns import LONG, TEXT, others_apart
 from quotelake.llm.staging import prepare_text, staged
 from quotelake.llm.words import Rolling, Words, blocks, covered, mix, sums_between
 from quotelake.tables import table_path
@@ -179,6 +179,7 @@ _cut_words.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.
 cut_words = F.arrow_udf(_cut_words, from_arrow_schema(CUT_FIELDS)).asNondeterministic()
 
 
+@others_apart
 def remove_repeated(docs: DataFrame, into: str = "cut") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, n_removed, kept_sha256 (of the kept words
     joined by single spaces) and kept_text (the text without the removed words)."""
@@ -189,6 +190,17 @@ def remove_repeated(docs: DataFrame, into: str = "cut") -> DataFrame:
             .select(*[docs[c] for c in docs.columns if c != into], cut_words(docs["text"], "_cut_runs").alias(into)))
 
 
+@others_apart
+def without_repeated(docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages that an earlier document holds, and without documents of which nothing is left."""
+    cut = remove_repeated(docs, "cut").filter("cut.n_removed = 0 or cut.n_removed < cut.n_words")
+    changed = F.col("cut.n_removed") > 0
+    cut = cut.withColumn("text", F.when(changed, F.col("cut.kept_text")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return cut.drop("cut")
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses to passages of 50 words or more that earlier documents hold."""
     docs = prepare_text(spark).read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")

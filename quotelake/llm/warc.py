@@ -5,13 +5,15 @@ equal payloads are stored once: the page with the smallest id is the response, t
 records that refer to it. A record longer than ``SEGMENT_BYTES`` is cut into segments, the later ones as
 ``continuation`` records.
 
-Reading. Archives are read with Spark's text reader, split at the line that opens every record, so any
-store and compression that Spark reads will do and a file is never held in memory. Continuation records
+Reading. Archives of version 1.0 and 1.1 are read with Spark's text reader, split wherever ``WARC/1.`` stands, so
+any store and compression that Spark reads will do and a file is never held in memory. The stated length of a
+record tells where it ends; pieces that a payload was split into are joined again. Continuation records
 are grouped by the identifier of their origin, ordered by segment number and checked against the stated
 total length; then the chunked transfer framing is decoded. Only records in segments are shuffled.
 
 The opening line cannot occur inside a record written here: a payload that holds it is cut into two
-chunks there. Foreign archives that contain it show up as records with ``complete`` false.
+chunks there. A record is marked as not ``complete`` if its file ends before it does. That can also
+happen to an archive without compression, which Spark may cut between two tasks, where a payload holds ``WARC/1.`` at the cut.
 
 Defined cases: a null payload is empty, a null url is left out of the record; rows that repeat a page_id and
 payload are one page; a null page_id is never referred to unless all its copies lack one; an empty
@@ -24,6 +26,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,9 @@ from quotelake.session import new_work_dir
 from quotelake.tables import table_path
 
 OPENING = "WARC/1.1"
+SPLIT_AT = "WARC/1."
+"""How the opening line of a record begins in all versions that can be read."""
+VERSIONS = (b"0", b"1")
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
 MIN_REVISIT_BYTES = 0
@@ -137,40 +143,97 @@ HEADERS = ("warc-type", "warc-record-id", "warc-target-uri", "warc-payload-diges
            "warc-segment-number", "warc-segment-total-length")
 
 
+def _parse_head(piece: bytes) -> dict[str, str] | None:
+    """Header fields of a record from what follows SPLIT_AT; None if no record begins here."""
+    version, _, head = piece.partition(b"\r\n")
+    if version not in VERSIONS:
+        return None
+    lines = head.partition(b"\r\n\r\n")[0].decode("utf-8", "replace").split("\r\n")
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isdigit() else None
+
+
+def _records_of(pieces: Iterator[tuple[int, bytes]]) -> Iterator[dict[str, object]]:
+    """Records from the pieces of archives, each with a number for its file, in file order."""
+    fields, parts, missing, of_file, open_head = None, [], 0, None, b""
+
+    def record() -> dict[str, object]:
+        block, length = b"".join(parts), _number(fields.get("content-length")) or 0
+        values = [fields.get(name) for name in HEADERS]
+        values[6:] = map(_number, values[6:])
+        return dict(zip(RECORD.names, [*values, len(block) >= length, block[:length]]))
+
+    for file, piece in pieces:
+        if fields is not None and missing > 0 and file == of_file:
+            # the record is longer than what was read of it, so its payload holds the text that archives are split at
+            parts += [SPLIT_AT.encode(), piece]
+            missing -= len(SPLIT_AT) + len(piece)
+            continue
+        piece = open_head + piece if file == of_file else piece
+        head, open_head = _parse_head(piece), b""
+        if head is None:
+            continue
+        if b"\r\n\r\n" not in piece:  # a header field holds the text that archives are split at
+            open_head = piece + SPLIT_AT.encode()
+        if fields is not None:
+            yield record()
+            fields = None
+        of_file = file
+        if open_head:
+            continue
+        fields, parts = head, [piece.partition(b"\r\n\r\n")[2]]
+        missing = (_number(head.get("content-length")) or 0) - len(parts[0])
+    if fields is not None:
+        yield record()
+
+
 def _parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for raw in batch.column(0).to_pylist():
-            head, _, rest = raw.partition(b"\r\n\r\n")
-            fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
-            length = int(fields.get("content-length", 0))
-            values = [fields.get(name) for name in HEADERS]
-            values[6:] = [None if v is None else int(v) for v in values[6:]]
-            rows.append(dict(zip(RECORD.names, [*values, len(rest) >= length, rest[:length]])))
-        yield pa.RecordBatch.from_pylist(rows, RECORD)
+    pieces = ((file, piece) for batch in batches for file, piece in zip(*(c.to_pylist() for c in batch.columns)))
+    for rows in batched(_records_of(pieces), RECORDS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(rows), RECORD)
+
+
+RECORDS_AT_ONCE = 100
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives under ``path``, one row each, segments still apart."""
     prepare_text(spark)
-    pieces = spark.read.option("lineSep", f"{OPENING}\r\n").text(path).filter(F.length("value") > 0)
-    return pieces.select(F.col("value").cast("binary")).mapInArrow(_parse_records, from_arrow_schema(RECORD))
+    pieces = spark.read.option("lineSep", SPLIT_AT).text(path)
+    return pieces.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")).mapInArrow(
+        _parse_records, from_arrow_schema(RECORD))
 
 
 MESSAGE = pa.schema([("payload", pa.binary()), ("payload_bytes", LONG), ("payload_digest", TEXT)])
 
 
-def _decode(messages: pa.Array) -> pa.Array:
-    rows = []
-    for segments in messages.to_pylist():
-        head, _, body = b"".join(segments).partition(b"\r\n\r\n")
-        payload = unchunked(body) if re.search(rb"(?im)^transfer-encoding:\s*chunked", head) else body
-        rows.append({"payload": payload, "payload_bytes": len(payload), "payload_digest": sha1_base32(payload)})
-    return pa.array(rows, pa.struct(list(MESSAGE)))
+def message_payload(segments: list[bytes]) -> bytes:
+    """The payload of an HTTP message that is given in parts."""
+    head, _, body = b"".join(segments).partition(b"\r\n\r\n")
+    return unchunked(body) if re.search(rb"(?im)^transfer-encoding:\s*chunked", head) else body
+
+
+def _decoder(*names: str):
+    """A column function of the segments of a message (null: null) that returns these fields of MESSAGE."""
+    fields = pa.schema([MESSAGE.field(name) for name in names])
+
+    def decode(messages: pa.Array) -> pa.Array:
+        rows = []
+        for segments in messages.to_pylist():
+            payload = None if segments is None else message_payload(segments)
+            row = payload if payload is None else {"payload": payload, "payload_bytes": len(payload), "payload_digest": sha1_base32(payload)}
+            rows.append(row and {name: row[name] for name in names})
+        return pa.array(rows, pa.struct(list(fields)))
+
+    decode.__annotations__ = {"messages": pa.Array, "return": pa.Array}
+    return F.arrow_udf(decode, from_arrow_schema(fields)).asNondeterministic()
 
 
-_decode.__annotations__ = {"messages": pa.Array, "return": pa.Array}
-decode_message = F.arrow_udf(_decode, from_arrow_schema(MESSAGE)).asNondeterministic()
+decode_message = _decoder(*MESSAGE.names)
+measure_message = _decoder("payload_bytes", "payload_digest")
 
 
 def reassemble(records: DataFrame) -> DataFrame:
@@ -199,10 +262,14 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_text(spark)
     path = new_work_dir(spark, "archive")
     write_archive(spark.read.parquet(table_path(tables_dir, "pages")), path)
-    records = read_records(spark, path)
     page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d*):", 1).try_cast("long")
-    responses = staged(read_responses(records).select("record_id", "payload_bytes", "payload_digest").distinct(), "responses")
-    revisits = records.filter("record_type = 'revisit'").select(F.col("record_id").alias("revisit_id"), "refers_to").distinct()
+    single = F.col("complete") & (F.col("record_type") == "response") & F.col("segment").isNull()
+    # archives are parsed once: of records that are whole only the measures are kept, of others the segments
+    parsed = staged(read_records(spark, path).withColumn("m", measure_message(F.when(single, F.array("block")))).withColumn(
+        "block", F.when(F.col("segment").isNotNull(), F.col("block"))), "archive-records")
+    joined = reassemble(parsed.filter("segment is not null")).filter("complete").select("record_id", measure_message("blocks").alias("m"))
+    responses = staged(parsed.filter("m is not null").select("record_id", "m").union(joined).select("record_id", "m.*").distinct(), "responses")
+    revisits = parsed.filter("record_type = 'revisit'").select(F.col("record_id").alias("revisit_id"), "refers_to").distinct()
     return (responses.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.lit("response").alias("record_type"),
                              F.lit(None).cast("long").alias("refers_to"))
             .union(revisits.join(responses, F.col("refers_to") == F.col("record_id")).select(

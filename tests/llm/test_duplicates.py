@@ -38,7 +38,14 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert {i: (r["fingerprint"], r["component_id"]) for i, r in got.items() if i is not None} == {
         i: (f"{prints[i]:016x}", min(members)) for i, members in group.items()}
     kept = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r["doc_id"] for r in kept} == {min(m) for m in group.values()} | {None}
+    assert sorted(r["doc_id"] for r in kept) == sorted({min(m) for m in group.values()})
+
+
+def test_rows_are_told_apart_by_id_and_text(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices("abcdefghij", k=80))
+    rows = [(1, words(1)), (1, words(2)), (1, words(1)), (None, words(3)), (None, words(3)), (None, words(4)), (5, words(4)), (6, words(2).upper())]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, words(1)), (1, words(2)), (None, words(3)), (5, words(4))]))
 
 
 def test_anchors_find_every_pair_within_two_bits(spark):

@@ -1,9 +1,12 @@
 """Language and quality models on held-out rows, the source mix, and the archive round trip."""
 
+import gzip
 import os
+import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_known_languages
 from quotelake.llm import warc
 from quotelake.llm.language import identify_languages, language_predictor
@@ -89,3 +92,51 @@ def test_pages_without_an_id_are_not_gathered(spark, scratch, monkeypatch):
         warc.write_archive(pages, path)
     records = warc.read_records(spark, path).collect()
     assert sorted(r["target_uri"] for r in records if r["record_type"] == "response") == sorted(f"http://x/{i}" for i in range(60))
+
+
+def archived(version, name, payload, **fields):
+    head = {"WARC-Type": "response", "WARC-Record-ID": name, **fields, "Content-Length": len(payload)}
+    return f"WARC/{version}\r\n".encode() + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + payload + b"\r\n\r\n"
+
+
+def test_archives_of_both_versions_and_cut_files(spark, scratch):
+    message = lambda body: b"HTTP/1.1 200 OK\r\n\r\n" + body
+    bodies = {"a": b"plain", "b": b"holds WARC/1.0\r\nWARC-Type: response\r\n\r\n and WARC/1.WARC/1.1\r\n", "c": b"", "d": bytes(range(256)) * 50, "e": b"e"}
+    os.makedirs(os.path.join(scratch, "in"))
+    for number, version in enumerate(("1.0", "1.1")):
+        records = [archived(version, f"{k}{number}", message(v), **({"Software": "x WARC/1.0 y"} if k == "e" else {})) for k, v in bodies.items()]
+        with gzip.open(os.path.join(scratch, "in", f"{number}.warc.gz"), "wb") as out:
+            out.write(b"".join(records) + archived(version, f"cut{number}", message(b"x" * 500))[:-100])
+    records = warc.read_records(spark, os.path.join(scratch, "in"))
+    assert {r["record_id"]: bytes(r["payload"]) for r in warc.read_responses(records).collect()} == {
+        f"{k}{n}": v for k, v in bodies.items() for n in (0, 1)}
+    assert sorted(r["record_id"] for r in records.filter("not complete").collect()) == ["cut0", "cut1"]
+
+
+def test_sources_come_within_half_a_document_of_their_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.choice([1, 5, 40, 2500]), f"s{rng.randrange(6)}") for i in range(300)] + [(1000, "w " * 9000, "s1"), (1001, "w " * 7000, "s2")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    by_source = {}
+    for r in mixed:
+        by_source.setdefault(r["source"], []).append(r)
+    half = {s: max(r["size"] for r in rs) / 2 for s, rs in by_source.items()}
+    # the mix may end early or late by what all sources together are off
+    slack = sum(half.values()) / sum(rs[0]["target"] for rs in by_source.values())
+    for s, rs in by_source.items():
+        assert abs(sum(r["taken"] for r in rs) - rs[0]["target"]) <= half[s] + slack * rs[0]["target"]
+
+
+def test_other_columns_pass_all_stages(spark, scratch):
+    benchmark = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    benchmark.write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    names = ["a.b", "row_hash", "key", "root", "cut", "found", "Predicted", "other_columns", "c0", "fingerprint", "copies", "doc_id", "text", "source", "lang", "n_chars"]
+    words = lambda seed: " ".join(random.Random(seed).choices("abcdefghij", k=80))
+    rows = [(*(f"{n}{i}" for n in names[:11]), i, words(i), "s", None if i % 2 else "en", 1) for i in range(1, 9)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n in ('doc_id', 'n_chars') else 'string'}" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, scratch)
+        last = name == corpus_pipeline.STAGES[-1][0]
+        assert out.columns == ([n for n in names if n != "copies"] + ["copies"] if last else names)
+        assert {(r["a.b"], r["root"], r["c0"], r["other_columns"]) for r in out.collect()} <= {(r[0], r[3], r[8], r[7]) for r in rows}
+        assert out.count() == 8 and stage(spark, docs.limit(0), scratch).count() == 0
