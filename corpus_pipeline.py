@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.decontaminate import find_benchmark
-from quotelake.llm.language import UNDETERMINED, language_predictor
+from quotelake.llm.decontaminate import without_benchmark
+from quotelake.llm.language import with_language
 from quotelake.llm.mixing import mixed_documents
 from quotelake.llm.simhash import without_near_duplicates
 from quotelake.llm.staging import prepare_text, staged
-from quotelake.llm.substrings import remove_repeated
+from quotelake.llm.substrings import without_repeated
 from quotelake.tables import table_path
 
 
@@ -24,29 +24,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     When no document has a language to learn from, missing languages stay null.
     """
-    predicted = docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_language", language_predictor(docs)("text"))
-    return (predicted.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang", F.lit(UNDETERMINED))))
-            .select(docs.columns))
+    return with_language(docs.filter(F.col("text").rlike(r"\p{L}")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return without_near_duplicates(docs).select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents of which nothing is left."""
-    cut = remove_repeated(docs, "_cut").filter("_cut.n_removed = 0 or _cut.n_removed < _cut.n_words")
-    changed = F.col("_cut.n_removed") > 0
-    return (cut.withColumn("text", F.when(changed, F.col("_cut.kept_text")).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    return without_repeated(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return find_benchmark(docs, benchmark, "_benchmark").filter("size(_benchmark.hits) = 0").select(docs.columns)
+    return without_benchmark(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
