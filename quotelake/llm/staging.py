@@ -18,6 +18,8 @@ PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 TEXT_SETTINGS = {
     # long documents: few rows per Arrow batch keep a Python worker's memory bounded
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    # the best few thousand rows of a group are picked in every task before they meet
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 
