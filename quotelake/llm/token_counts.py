@@ -8,11 +8,11 @@ with the token before it. These are the states. A transition reads one character
 change in the number of tokens, so counting is a table walk and no token is ever built.
 
 States are compiled when a text first needs them, and the table is started anew when it outgrows
-``MAX_CELLS``. Texts are cut into chunks that all walk at once. A chunk is a map from the state it is
-entered in to its exit state and count; at the start of a word that state is known. The later chunks of
-long words are first entered in the start state, then in the exit state of the chunk before them, until
-all maps fit together; as the transducer soon forgets its past, this takes few rounds. Adding up the
-counts of the chunks of a text gives its total.
+``MAX_CELLS``. All words of a block of texts walk at once, long ones in chunks. A chunk is a map from the states it
+can be entered in to exit states and counts, and equal chunks share their map. Every chunk is first entered in the start
+state, then in all states in which a chunk before it was left, until no new state appears; as the transducer soon
+forgets its past, these are few. A parallel prefix scan then composes the maps, so that a word of n chunks takes
+log n steps.
 
 Defined cases: null and empty texts have no tokens; characters outside the vocabulary count one token
 per UTF-8 byte; special tokens written in a text are ordinary characters.
@@ -36,6 +36,7 @@ from quotelake.tables import table_path
 
 SPACE = "▁"
 CHUNK = 32
+STATE = (1 << 32) - 1
 MAX_CELLS = 1 << 25
 MAX_TOKENS = 4096
 
@@ -103,11 +104,13 @@ class Transducer:
         self.next[state, column], self.tokens[state, column] = number, count
 
     def walk(self, state: np.ndarray, columns: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exit state and count of every chunk, entered in ``state``; chunks come longest first."""
-        state, count = state.copy(), np.zeros(len(state), np.int64)
+        """Exit state and count of every chunk, entered in ``state``."""
+        longest_first = np.argsort(-length, kind="stable")
+        inside, start, length = state[longest_first], start[longest_first], length[longest_first]
+        count = np.zeros(len(state), np.int64)
         for step in range(int(length[0]) if len(length) else 0):
             n = int(np.searchsorted(-length, -step))
-            here, read = state[:n], columns[start[:n] + step]
+            here, read = inside[:n], columns[start[:n] + step]
             following = self.next[here, read]
             missing = np.flatnonzero(following < 0)
             if len(missing):
@@ -115,8 +118,54 @@ class Transducer:
                     self.compile(pair >> 20, pair & 0xFFFFF)
                 following = self.next[here, read]
             count[:n] += self.tokens[here, read]
-            state[:n] = following
-        return state, count
+            inside[:n] = following
+        leave, tokens = np.empty_like(inside), np.empty_like(count)
+        leave[longest_first], tokens[longest_first] = inside, count
+        return leave, tokens
+
+    def count_in_chunks(self, entry: np.ndarray, columns: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Tokens of long words, each entered in its state ``entry``."""
+        pieces = -(-length // CHUNK)
+        first = np.cumsum(pieces) - pieces
+        nth = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        start = np.repeat(start, pieces) + CHUNK * nth
+        size = np.minimum(CHUNK, np.repeat(length, pieces) - CHUNK * nth)
+        followed = np.ones(len(nth), bool)
+        followed[first + pieces - 1] = False
+        read = columns[np.minimum(start[:, None] + np.arange(CHUNK), len(columns) - 1)]
+        read[np.arange(CHUNK) >= size[:, None]] = -1
+        content = np.unique(read.view(f"V{read.itemsize * CHUNK}").ravel(), return_inverse=True)[1]
+
+        alike = np.argsort(content, kind="stable")  # chunks by content
+        copies = np.bincount(content)
+        begin = np.cumsum(copies) - copies
+
+        # the maps: a key is a chunk and a state it can be entered in, and leads to a key of the next chunk
+        state = np.zeros(len(nth), np.int64)
+        state[first] = entry
+        words = first << 32 | state[first]
+        known = fresh = np.unique(content << 32 | state)
+        keys, leads, tokens = (np.zeros(0, np.int64) for _ in range(3))
+        while len(fresh):
+            which, state = fresh >> 32, fresh & STATE
+            sample, times = alike[begin[which]], copies[which]
+            leave, count = self.walk(state, columns, start[sample], size[sample])
+            chunk = alike[np.arange(times.sum()) + np.repeat(begin[which] - np.cumsum(times) + times, times)]
+            onward = np.where(followed[chunk], chunk + 1 << 32 | np.repeat(leave, times), -1)
+            keys, leads = np.append(keys, chunk << 32 | np.repeat(state, times)), np.append(leads, onward)
+            tokens = np.append(tokens, np.repeat(count, times))
+            onward = onward[onward >= 0]
+            fresh = np.setdiff1d(content[onward >> 32] << 32 | onward & STATE, known)
+            known = np.append(known, fresh)
+
+        # the scan: every step composes each map with the one it leads to, which doubles the chunks it spans
+        order = np.argsort(keys)
+        keys, end = keys[order], len(keys)
+        to = np.append(np.where(leads[order] < 0, end, np.searchsorted(keys, leads[order])), end)
+        total = np.append(tokens[order], 0)
+        while (to < end).any():
+            total, to = total + total[to], to[to]
+        return total[np.searchsorted(keys, words)]
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """Number of tokens of each text."""
@@ -153,20 +202,9 @@ class Transducer:
         cost[word] += before
         entry = np.where(earlier > 0, 1 + before - after, 0)
 
-        pieces = -(-length // CHUNK)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(word, pieces) + CHUNK * nth
-        size = np.minimum(CHUNK, np.repeat(length, pieces) - CHUNK * nth)
-        state = np.where(nth == 0, np.repeat(entry, pieces), 0)
-        leave, tokens = np.zeros(len(start), np.int32), np.zeros(len(start), np.int64)
-        columns, todo = self.column[codes], np.arange(len(start))
-        while len(todo):
-            todo = todo[np.argsort(-size[todo], kind="stable")]
-            leave[todo], tokens[todo] = self.walk(state[todo], columns, start[todo], size[todo])
-            entered = np.where(nth == 0, state, np.append(0, leave[:-1]))
-            todo = np.flatnonzero(entered != state)
-            state = entered
-        cost[start] += tokens
+        columns, long = self.column[codes], length > CHUNK
+        cost[word[~long]] += self.walk(entry[~long], columns, word[~long], length[~long])[1]
+        cost[word[long]] += self.count_in_chunks(entry[long], columns, word[long], length[long])
         total = np.append(0, np.cumsum(cost))
         return np.diff(total[np.append(0, ends)])
 

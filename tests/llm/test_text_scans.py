@@ -114,3 +114,12 @@ def test_token_counts_of_spaces_long_words_and_nulls(spark):
     texts = [" " * n + end for n in range(40) for end in ("", "a", "\n", "é")] + ["".join(rng.choice("thersing") for _ in range(5000)), None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", token_counter(spark, MODEL)("text").alias("c")).collect()
     assert [r["c"]["n_tokens"] for r in rows] == [len(library.encode(r["text"] or "")) for r in rows]
+
+
+def test_token_counts_of_long_runs_and_repeated_stretches():
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    rng = random.Random(9)
+    stretch = lambda n: "".join(rng.choice("thersing") for _ in range(n))
+    texts = [c * n for c in "a-=" for n in (31, 32, 33, 20_000)] + [stretch(n) * 400 for n in (3, 31, 33, 64)]
+    texts.append("a" * 999 + stretch(40) + "a" * 999 + " " + "a" * 999 + "é日" + "  " + "a" * 500)
+    assert load_transducer(MODEL).count(texts).tolist() == [len(library.encode(t)) for t in texts]
