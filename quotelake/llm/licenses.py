@@ -38,7 +38,23 @@ NOTICES = {
     "licensed under the apache license version <2> 0": "apache-2",
     "cc by <nc>": "cc-by-nc",
     "licensed under cc by <nc> 4 0": "cc-by-nc",
+    "creative commons attribution <noncommercial>": "cc-by-nc",
+    "cc by <sa>": "cc-by-sa",
+    "creative commons attribution <sharealike>": "cc-by-sa",
+    "cc <by> 4 0": "cc-by",
+    "creative commons attribution <4> 0 international": "cc-by",
+    "<cc0> 1 0": "cc0",
+    "creative commons <zero>": "cc0",
+    "licensed under the gnu general public license version <2>": "gpl-2",
     "licensed under the gnu general public license version <3>": "gpl-3",
+    "gnu <general> public license as published by the free software foundation either version <2> of the license": "gpl-2",
+    "gnu <general> public license as published by the free software foundation either version <3> of the license": "gpl-3",
+    "gnu <lesser> general public license": "lgpl",
+    "gnu <library> general public license": "lgpl",
+    "gnu <affero> general public license": "agpl-3",
+    "under the <isc> license": "isc",
+    "permission to <use> copy modify and or distribute this software for any purpose": "isc",
+    "this is free and <unencumbered> software released into the public domain": "unlicense",
     "redistribution and use in source and binary forms with or without modification <are> permitted": "bsd",
     "this source code form is subject to the terms of the <mozilla> public license": "mpl-2",
     "all rights reserved": "all-rights-reserved",
@@ -76,12 +92,13 @@ def _fuzzy_spans(data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str, i
     A notice that begins inside another one with the same label is part of it and not listed again.
     """
     spans = []
+    places = cache(lambda seed: [m.start() for m in re.finditer(re.escape(seed), data)])  # notices share some seeds
     for label, length, edits, seeds, pattern in _notice_plans():
         windows = set()
         for offset, seed in seeds:
-            for m in re.finditer(re.escape(seed), data):
-                text = int(np.searchsorted(bounds, m.start(), "right")) - 1
-                start = m.start() - offset - edits
+            for place in places(seed):
+                text = int(np.searchsorted(bounds, place, "right")) - 1
+                start = place - offset - edits
                 windows.add((max(int(bounds[text]), start), min(int(bounds[text + 1]), start + length + 2 * edits + 1)))
         end = -1
         for low, high in sorted(windows):

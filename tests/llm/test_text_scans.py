@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotelake.llm import decontaminate
-from quotelake.llm.licenses import scan_text
+from quotelake.llm.licenses import NOTICES, scan_text
 from quotelake.llm.quality_rules import apply_quality_rules
 from quotelake.llm.token_counts import load_transducer, token_counter
 
@@ -70,14 +71,31 @@ def test_license_errors_stay_below_the_difference_between_licenses(spark):
     cases = {
         "distributed under the mit licence": ["mit"], "available under the mit lisense": ["mit"], "under the apache licence version 2 0": ["apache-2"],
         "cc bv nc": ["cc-by-nc"], "licenced under the gnu general public licence version 3": ["gpl-3"],
-        "licensed under cc by sa 4 0": [], "cc by nd 4 0": [], "released under the mpl license": [], "apache license version 1 1": [],
-        "licensed under the gnu general public license version 2": [], "licensed under the gnu general public license version 2 (3 files)": [],
+        "licensed under cc by sa 4 0": ["cc-by-sa"], "cc by nd 4 0": [], "released under the mpl license": [], "apache license version 1 1": [],
+        "licensed under the gnu general public license version 2": ["gpl-2"], "licensed under the gnu general public license version 2 (3 files)": ["gpl-2"],
         "redistribution and use in source and binary forms with or without modification are not permitted": [],
     }
     rows = spark.createDataFrame([(t,) for t in cases], "text string").select("text", scan_text("text").labels.alias("labels")).collect()
     assert {r["text"]: r["labels"] for r in rows} == cases
 
 
+def test_every_license_notice_is_found_with_an_error_and_taken_for_no_other(spark):
+    cases = {}
+    for marked, label in NOTICES.items():
+        parts = re.split("[<>]", marked)
+        cases["".join(parts)] = label
+        # one letter of the longest stretch outside the telling words is misspelled on purpose
+        longest = max(range(0, len(parts), 2), key=lambda i: len(parts[i]))
+        middle = len(parts[longest]) // 2
+        parts[longest] = parts[longest][:middle] + "q" + parts[longest][middle + 1 :]
+        cases["".join(parts)] = label
+    cases |= {"GNU Lesser General Public License as published by the Free Software Foundation; either version 2 of the License": "lgpl",
+              "licensed under the GNU Affero General Public License version 3": "agpl-3", "CC BY-ND 4.0": "", "CC-BY 4.0": "cc-by",
+              "Creative Commons Attribution-NoDerivatives 4.0 International": "", "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa"}
+    rows = spark.createDataFrame([(f"x {t} y",) for t in cases], "text string").select("text", scan_text("text").labels.alias("labels")).collect()
+    assert {r["text"][2:-2]: ",".join(r["labels"]) for r in rows} == cases
+
+
 def test_quality_rules_follow_each_group(spark):
     rng = random.Random(2)
     prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
