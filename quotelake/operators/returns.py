@@ -16,15 +16,19 @@ BLOCK_SYMBOLS = 512
 """Symbols whose returns are compared at a time, on average; two blocks are a few megabytes."""
 
 
+def last_bars(bars: DataFrame) -> DataFrame:
+    """The latest bar of each symbol and trade date, as a struct ``bar``."""
+    return bars.groupBy("symbol", "trade_date").agg(F.max(F.struct("event_time", "event_id", "adjusted_close", "close")).alias("bar"))
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Return of each symbol on each trade date but its first: (symbol, trade_date, day_return).
 
     ``bars`` are valid daily bars of one download date, so that all prices are adjusted for the same events. The latest
     bar of a date counts. Prices are adjusted closes; a symbol that has none at all is followed by its closes.
     """
-    last = bars.groupBy("symbol", "trade_date").agg(F.max(F.struct("event_time", "event_id", "adjusted_close", "close")).alias("bar"))
     adjusted = F.count("bar.adjusted_close").over(Window.partitionBy("symbol")) > 0
-    priced = last.select("symbol", "trade_date", F.when(adjusted, F.col("bar.adjusted_close")).otherwise(F.col("bar.close")).alias("price"))
+    priced = last_bars(bars).select("symbol", "trade_date", F.when(adjusted, F.col("bar.adjusted_close")).otherwise(F.col("bar.close")).alias("price"))
     before = F.lag("price").over(Window.partitionBy("symbol").orderBy("trade_date"))
     return (priced.filter(F.col("price").isNotNull()).withColumn("day_return", F.col("price") / before - 1)
             .filter(F.col("day_return").isNotNull()).select("symbol", "trade_date", "day_return"))

@@ -7,7 +7,7 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pytest
 
-from quotelake.operators import context, returns, sessions
+from quotelake.operators import adjustments, context, returns, sessions
 
 NEW_YORK = ZoneInfo("America/New_York")
 STREAMED = ("symbol string, event_time timestamp, open double, high double, low double, close double, volume bigint,"
@@ -111,3 +111,26 @@ def test_best_peers_equal_the_full_matrix(spark, monkeypatch):
                 peers.append((-np.corrcoef(a, b)[0, 1], name(j), int(both.sum())))
         want |= {(name(i), rank): (peer, round(-c, 8), n) for rank, (c, peer, n) in enumerate(sorted(peers)[:k], 1)}
     assert got == want and not any(s in ("S05", "S07") for s, _ in got)
+
+
+def test_closes_times_factors_are_the_adjusted_closes(spark):
+    rng = random.Random(11)
+    first, rows, want = dt.date(2026, 1, 1), [], {}
+    for symbol, events in {"A": {5: 0.5, 6: 0.996, 30: 1.5, 40: 0.99}, "B": {}, "C": {20: 0.25}}.items():  # A is adjusted for an event after its last bar
+        factor = 1.0
+        for day in range(39, -1, -1):
+            factor *= events.get(day + 1, 1.0)
+            close = round(rng.uniform(20, 400), 2)
+            rows.append((symbol, day, close, round(close * factor, 6)))
+            if day + 1 in events:
+                want[symbol, None if day == 39 else first + dt.timedelta(day + 1)] = (close, round(events[day + 1], 4), round(factor, 4))
+    odd = [("D", 1, 5.0, None), ("D", 2, 0.0, 1.0), ("D", 3, 5.0, 5.0)]
+    bars = spark.createDataFrame([(s, first + dt.timedelta(d), dt.datetime(2026, 1, 1), "id", a, c) for s, d, c, a in rows + odd],
+                                 "symbol string, trade_date date, event_time timestamp, event_id string, adjusted_close double, close double")
+    found = adjustments.adjustment_factors(bars).collect()
+    assert {(r["symbol"], r["ex_date"]): (r["last_close"], round(r["factor"], 4), round(r["cumulative_factor"], 4)) for r in found} == want
+    for symbol, day, close, adjusted in rows:
+        later = [r for r in found if r["symbol"] == symbol and (r["ex_date"] or dt.date.max) > first + dt.timedelta(day)]
+        following = min(later, key=lambda r: r["ex_date"] or dt.date.max, default=None)
+        assert abs(close * (following["cumulative_factor"] if following else 1) - adjusted) < 1e-5 * adjusted
+    assert adjustments.adjustment_factors(bars.limit(0)).collect() == []
