@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from corpus_pipeline import keep_known_languages
 from quotelake.llm import warc
 from quotelake.llm.language import identify_languages, language_predictor
 from quotelake.llm.mixing import mix_sources
-from quotelake.llm.quality_model import quality_scorer, score_quality
+from quotelake.llm.quality_model import FactorisationMachine, quality_scorer, score_quality
 
 
 def test_languages_of_held_out_documents(spark, medium_dir):
@@ -43,6 +44,20 @@ def test_quality_of_held_out_documents(spark, medium_dir):
         assert sum(own) > 0.9 * len(own) > 0
 
 
+def test_quality_margin_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(2)
+    model = FactorisationMachine(0.3)
+    model.words[:, 0], model.structure[:, 0] = rng.normal(size=len(model.words)), rng.normal(size=len(model.structure))
+    slots, shares, stats = rng.choice(len(model.words), 12, replace=False), rng.random(12), rng.random(len(model.structure))
+    features = [(x, model.words[i]) for i, x in zip(slots, shares)] + list(zip(stats, model.structure))
+    want = 0.3 + sum(x * row[0] for x, row in features)
+    want += sum(x * y * (a[1:] @ b[1:]) for i, (x, a) in enumerate(features) for y, b in features[:i])
+    own = model.words[slots]
+    squares = ((own[:, 1:] * shares[:, None]) ** 2).sum()
+    got = model.margin((own * shares[:, None]).sum(0)[None], np.array([squares]), stats[None])
+    assert np.allclose(got, want)
+
+
 def test_quality_without_labels(spark):
     docs = spark.createDataFrame([(1, None, None, 1), (2, "", 5, 1)], "doc_id long, text string, n_chars long, quality int")
     for labelled, score in ((docs, 1.0), (docs.limit(0), 0.5)):

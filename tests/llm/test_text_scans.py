@@ -1,5 +1,6 @@
 """Benchmark passages, license notices, quality rules and token counts on texts made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 
 from quotelake.llm import decontaminate
 from quotelake.llm.licenses import NOTICES, scan_text
-from quotelake.llm.quality_rules import apply_quality_rules
-from quotelake.llm.token_counts import load_transducer, token_counter
+from quotelake.llm.quality_rules import apply_quality_rules, measure_text
+from quotelake.llm.token_counts import count_tokens, load_transducer, token_counter
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -141,3 +142,32 @@ def test_token_counts_of_long_runs_and_repeated_stretches():
     texts = [c * n for c in "a-=" for n in (31, 32, 33, 20_000)] + [stretch(n) * 400 for n in (3, 31, 33, 64)]
     texts.append("a" * 999 + stretch(40) + "a" * 999 + " " + "a" * 999 + "é日" + "  " + "a" * 500)
     assert load_transducer(MODEL).count(texts).tolist() == [len(library.encode(t)) for t in texts]
+
+
+def test_measures_of_texts_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    part = lambda: rng.choice(["a", "b", "é#", "<日>", "*", "|x&", "%$", " ", "  ", "\t", "\n", "\n", "\r\n", "\x0b", "\x1f", "\u00a0"])
+    texts = ["".join(part() + rng.choice(["", " "]) for _ in range(rng.randrange(120))) for _ in range(150)] + ["", "\n", "a\na\n a\na", "a a a a", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", measure_text("text").alias("m")).collect()
+    for r in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(i, i + 3)}
+        lines = [x for x in (r["text"] or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        m = r["m"]
+        assert (m["n_words"], m["word_chars"], m["n_symbols"], m["n_dup_lines"], m["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", r["text"] or "")), len(lines) - len(set(lines)), len(repeated)), r["text"]
+
+
+def test_reports_on_stored_tables(spark, scratch):
+    docs = [(1, "see one two three, and four five"), (2, None), (3, "x " * 5000), (4, "one two é")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([(10, "One two"), (9, "four five"), (8, "six")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    digest = lambda items: hashlib.sha256(items.encode()).hexdigest()
+    hits = decontaminate.decontamination_report(spark, scratch).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated").collect()
+    assert sorted(map(tuple, hits)) == [(1, 7, 4, 2, digest("10,9"), True), (2, 0, 0, 0, digest(""), False),
+                                        (3, 5000, 0, 0, digest(""), False), (4, 3, 2, 1, digest("10"), True)]
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    tokens = {i: len(library.encode(t or "")) for i, t in docs}
+    assert {tuple(r) for r in count_tokens(spark, scratch).collect()} == {(i, len((t or "").encode()), tokens[i], tokens[i] > 4096) for i, t in docs}
+    assert tokens[3] > 4096
