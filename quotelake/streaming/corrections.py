@@ -6,7 +6,8 @@ by comparing a message with the one just before it. The state and the source's o
 output is committed batch by batch, so a restart neither loses nor repeats a correction.
 
 The state lives in RocksDB on the executors' disks, as it grows with the number of bars; it can be told to forget bars
-after a time without news.
+after a time without news. Calling Python for every bar would take far longer than comparing its messages, so bars are
+dealt into many small buckets by a hash of their id, and each bucket is compared in one call.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from quotelake.operators.messages import classify, route_accepted
 from quotelake.schemas import LINEAGE_COLUMNS
 
 BAR_VALUES = ["open", "high", "low", "close", "adjusted_close", "volume"]
-ORDER = ["sent", "kafka_partition", "kafka_offset", "kafka_topic"]
+BUCKETS = 1 << 17  # part of the state's key, so a checkpoint holds for one number only
 
-# Values travel as text, which keeps null apart from NaN and every digit of a number.
-FOUND = ("event_id string, correction_no int, symbol string, event_micros long, bar_values array<string>, previous array<string>,"
-         " kafka_topic string, kafka_partition int, kafka_offset long, sent long")
-STATE = "sent long, kafka_partition int, kafka_offset long, kafka_topic string, bar_values array<string>, corrections int"
+# A message's place in the order comes first. Its values travel as one text, which keeps null apart from NaN and every digit of a number.
+MESSAGE = ["event_id", "sent", "kafka_partition", "kafka_offset", "kafka_topic", "bar_values", "symbol", "event_micros"]
+FOUND = ("event_id string, sent long, kafka_partition int, kafka_offset long, kafka_topic string, bar_values string, symbol string,"
+         " event_micros long, correction_no int, previous string")
+STATE = ("bars map<string, struct<sent: long, kafka_partition: int, kafka_offset: long, kafka_topic: string, bar_values: string,"
+         " corrections: int, seen_ms: long>>")
 
 CORRECTIONS = ("event_id string, correction_no int, symbol string, event_time timestamp, open double, high double, low double,"
                " close double, adjusted_close double, volume bigint, previous_close double, changed_fields array<string>,"
@@ -38,26 +41,32 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def _compare(forget_after_ms: int | None):
     def corrections(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        if state.hasTimedOut:  # no bar of the bucket had news
             state.remove()
             return
-        *last, values, count = state.get if state.exists else (None, None, None, None, None, 0)
-        last = None if values is None else tuple(last)
+        bars = dict(state.get[0]) if state.exists else {}
+        now = 0
+        if forget_after_ms:
+            now = state.getCurrentProcessingTimeMs()
+            bars = {event_id: bar for event_id, bar in bars.items() if bar[-1] + forget_after_ms > now}
         found = []
-        for row in pd.concat(parts).sort_values(ORDER).to_dict("records"):
-            place = tuple(row[c] for c in ORDER)
-            if last is not None and place <= last:
-                continue  # a copy of a message that was seen
-            now = list(row["bar_values"])
-            if values is not None and now != list(values):
-                count += 1
-                found.append({**row, "event_id": key[0], "correction_no": count, "previous": list(values)})
-            last, values = place, now
-        state.update((*last, list(values), count))
+        for message in sorted(row for part in parts for row in zip(*[part[c].tolist() for c in MESSAGE])):
+            event_id, place, values = message[0], message[1:5], message[5]
+            bar = bars.get(event_id)
+            count = 0
+            if bar is not None:
+                if place <= tuple(bar[:4]):
+                    continue  # a copy of a message that was seen
+                count = bar[5]
+                if values != bar[4]:
+                    count += 1
+                    found.append((*message, count, bar[4]))
+            bars[event_id] = (*place, values, count, now)
+        state.update((bars,))
         if forget_after_ms:
             state.setTimeoutDuration(forget_after_ms)
         if found:
-            yield pd.DataFrame(found)[[f.split()[0] for f in FOUND.split(", ")]]
+            yield pd.DataFrame(found, columns=[f.split()[0] for f in FOUND.split(", ")])
     return corrections
 
 
@@ -66,14 +75,16 @@ def bar_corrections(envelopes: DataFrame, forget_after_ms: int | None = None) ->
 
     ``forget_after_ms`` drops the state of a bar that had no message for so long; a later message then counts as its first.
     """
-    values = F.array(*[(F.col(c) + F.lit(0)).cast("string") for c in BAR_VALUES])  # adding 0 turns -0.0 into 0.0
+    texts = [F.coalesce((F.col(c) + F.lit(0)).cast("string"), F.lit("")) for c in BAR_VALUES]  # adding 0 turns -0.0 into 0.0
     messages = route_accepted(classify(envelopes)).select(
-        "event_id", "symbol", F.unix_micros("event_time").alias("event_micros"), values.alias("bar_values"),
-        "kafka_topic", "kafka_partition", "kafka_offset", F.unix_micros("kafka_timestamp").alias("sent"))
+        F.pmod(F.xxhash64("event_id"), F.lit(BUCKETS)).alias("bucket"), "event_id", F.unix_micros("kafka_timestamp").alias("sent"),
+        "kafka_partition", "kafka_offset", "kafka_topic", F.concat_ws(",", *texts).alias("bar_values"),
+        "symbol", F.unix_micros("event_time").alias("event_micros"))
     timeout = GroupStateTimeout.ProcessingTimeTimeout if forget_after_ms else GroupStateTimeout.NoTimeout
-    found = messages.groupBy("event_id").applyInPandasWithState(_compare(forget_after_ms), FOUND, STATE, "append", timeout)
-    value = lambda name, of="bar_values": F.col(of)[BAR_VALUES.index(name)].cast("bigint" if name == "volume" else "double")
-    differs = [F.when(~F.col("bar_values")[i].eqNullSafe(F.col("previous")[i]), F.lit(name)) for i, name in enumerate(BAR_VALUES)]
+    found = messages.groupBy("bucket").applyInPandasWithState(_compare(forget_after_ms), FOUND, STATE, "append", timeout)
+    text = lambda name, of="bar_values": F.nullif(F.split(of, ",")[BAR_VALUES.index(name)], F.lit(""))
+    value = lambda name, of="bar_values": text(name, of).cast("bigint" if name == "volume" else "double")
+    differs = [F.when(~text(name).eqNullSafe(text(name, "previous")), F.lit(name)) for name in BAR_VALUES]
     changed = F.filter(F.array(*differs), lambda name: name.isNotNull())
     return found.select(
         "event_id", "correction_no", "symbol", F.timestamp_micros("event_micros").alias("event_time"), *[value(c).alias(c) for c in BAR_VALUES],

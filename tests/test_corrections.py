@@ -5,6 +5,8 @@ import json
 import os
 import random
 
+import pandas as pd
+
 from quotelake.schemas import ENVELOPE
 from quotelake.streaming import corrections, pipeline
 
@@ -47,3 +49,42 @@ def test_every_correction_comes_once_across_restarts(spark, scratch):
     got = corrections.read_corrections(spark, root).select(
         "event_id", "correction_no", *FIELDS, "previous_close", "changed_fields", "kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, got)) == expected(messages) and len(got) > 50
+
+
+def test_bars_share_a_state_row_and_keep_their_own_history(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corrections, "BUCKETS", 3)
+    rng = random.Random(4)
+    messages = [message(i, f"id{rng.randrange(40)}", [10.0, 12.0, 9.0, rng.choice([10.0, 11.0]), None, 5]) for i in range(200)]
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for rows in (messages[:120], messages[120:]):
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(landing)
+        corrections.run_corrections(pipeline.read_envelope_files(spark, landing), root)
+    got = corrections.read_corrections(spark, root).select(
+        "event_id", "correction_no", *FIELDS, "previous_close", "changed_fields", "kafka_partition", "kafka_offset").collect()
+    assert sorted(map(tuple, got)) == expected(messages)
+    assert spark.read.format("statestore").load(f"{root}/checkpoint").count() <= 3
+
+
+class Memory:
+    """The state of one bucket, with a clock that the test sets."""
+
+    hasTimedOut, exists, now = False, False, 0
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def setTimeoutDuration(self, duration):
+        pass
+
+
+def test_a_bar_without_news_is_forgotten_while_others_of_its_bucket_stay():
+    compare, state = corrections._compare(forget_after_ms=100), Memory()
+    found = []
+    for now, event_id, values in ((0, "a", "1"), (0, "b", "1"), (60, "b", "2"), (120, "a", "2"), (130, "b", "3")):
+        state.now = now
+        row = pd.DataFrame([(event_id, now, 0, now, "prices", values, "AAA", 0)], columns=corrections.MESSAGE)
+        found += [tuple(r) for part in compare((0,), iter([row]), state) for r in part[["event_id", "correction_no", "previous"]].values]
+    assert found == [("b", 1, "1"), ("b", 2, "2")]
