@@ -7,6 +7,8 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from quotelake.operators import adjustments, context, returns, sessions
 
 NEW_YORK = ZoneInfo("America/New_York")
@@ -73,6 +75,14 @@ def test_context_equals_a_search_through_all_vintages(spark):
     assert got[99] == []
 
 
+def test_every_span_of_days_is_cut_into_few_blocks_that_cover_it_once(spark):
+    days = 40
+    spans = spark.createDataFrame([(a, b) for a in range(days) for b in range(a + 1, days + 1)], "a int, b int")
+    for r in spans.withColumn("blocks", context.day_blocks(F.col("a"), F.col("b"), days)).collect():
+        assert sorted(d for start, length in r["blocks"] for d in range(start, start + length)) == list(range(r["a"], r["b"]))
+        assert len(r["blocks"]) <= 10 and all(start % length == 0 for start, length in r["blocks"])
+
+
 def test_returns_use_adjusted_closes_and_the_last_bar_of_a_day(spark):
     day = lambda n: dt.date(2026, 1, n)
     rows = [("A", day(1), 1, 10.0, 99.0), ("A", day(2), 1, 50.0, 99.0), ("A", day(2), 2, 11.0, 99.0), ("A", day(3), 1, None, 99.0),
