@@ -146,3 +146,17 @@ def test_scoped_rows_are_listed_by_kind(spark, scratch):
     assert got == [("observation", "d.json#GDP", p, "GDP") for p in positions] + [
         ("price", folder + "AAA.csv", 2, "AAA"), ("price", folder + "AAA.csv", 3, "AAA"), ("price", folder + "bbb.csv", 2, "BBB")]
     assert len(positions) == 2
+
+
+def test_stored_inputs_read_the_exports_once(spark, scratch, monkeypatch):
+    land(spark, scratch)
+    from_exports, written_once = [], snap.written_once
+
+    def recorded(rows, *args):
+        from_exports.append(any("export_lines" in path for path in rows.inputFiles()))
+        return written_once(rows, *args)
+
+    monkeypatch.setattr(snap, "written_once", recorded)
+    stored = snap.inputs_of_dates(spark, scratch, [AS_OF], store_rows=True)
+    assert from_exports.count(True) == 1
+    assert stored.prices.count() == stored.raw_prices.count() == 3
