recover_late_bars: parse the messages once to find lost bars

Symptom: recover_late_bars parsed every message twice to find the bars lost as late, once for the hourly watermarks and once for the late test, and shuffled all messages by hour in between.
Evidence: over 1,155,711 messages, four stages of 11 to 14 s of task time each parsed the whole table, two of them for the search for lost bars; two shuffles by hour wrote 116 MB each.
Fix: The first message of each id, event time and hour now feeds both the watermarks and the late test, out of one shuffle. The watermarks, one row per hour, are broadcast to the messages, also in watermark_late_data.
Effect: at 1 GB of input CPU 712 -> 704 s, shuffle 5.50 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.71 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 327 MB; at 6 GB of input CPU 3418 -> 2842 s, shuffle 33.15 -> 22.33 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 16.24 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 779 -> 582 s, shuffle 4.73 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.66 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -185,25 +185,30 @@ def message_id_mismatch(accepted: DataFrame) -> DataFrame:
     )
 
 
-def replayed_by_hour(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
-    """Valid messages with the ``watermark`` in force when the table is replayed hour by hour, and whether they are late.
+def _marked_late(accepted: DataFrame, delay_minutes: int) -> DataFrame:
+    """Accepted messages with the ``watermark`` in force in their hour, and whether they are ``late``.
 
-    Batch b holds the messages of one UTC hour of broker time; before it the watermark is the
-    largest valid event time of earlier batches minus the delay. The per-hour maxima are a
-    small table (one row per hour), so the running maximum over hours is cheap; the late test
-    is then a join of every valid row to its hour's watermark.
+    There is one watermark per hour of broker time, however many messages an hour has, so the watermarks are
+    broadcast and the messages stay where they are.
     """
-    valid = route_accepted(classify(envelopes)).withColumn(
-        "batch_hour", F.date_trunc("hour", "kafka_timestamp")
-    )
-    hourly = valid.groupBy("batch_hour").agg(F.max("event_time").alias("hour_max"))
+    timed = accepted.withColumn("batch_hour", F.date_trunc("hour", "kafka_timestamp"))
+    hourly = timed.groupBy("batch_hour").agg(F.max("event_time").alias("hour_max"))
     earlier = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
     marks = hourly.select(
         "batch_hour",
         (F.max("hour_max").over(earlier) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("watermark"),
     )
     late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
-    return valid.join(marks, "batch_hour").drop("batch_hour").withColumn("late", late)
+    return timed.join(F.broadcast(marks), "batch_hour").drop("batch_hour").withColumn("late", late)
+
+
+def replayed_by_hour(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
+    """Valid messages with the ``watermark`` in force when the table is replayed hour by hour, and whether they are late.
+
+    Batch b holds the messages of one UTC hour of broker time; before it the watermark is the
+    largest valid event time of earlier batches minus the delay.
+    """
+    return _marked_late(route_accepted(classify(envelopes)), delay_minutes)
 
 
 def watermark_late_data(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
@@ -217,10 +222,15 @@ def watermark_late_data(envelopes: DataFrame, delay_minutes: int = WATERMARK_DEL
 def lost_bars(envelopes: DataFrame, delay_minutes: int = WATERMARK_DELAY_MINUTES) -> DataFrame:
     """The first message of every event id of which all valid messages were late in the replay.
 
-    One aggregate over the ids, combined in every task first, so a much repeated id is no hot key.
+    Messages of one id, event time and hour of arrival are late together, so the first stands for all of them. The
+    watermarks and the late test both read these firsts, and the messages are parsed and shuffled once. Every step
+    combines rows in each task first, so a much repeated id is no hot key.
     """
     row = F.struct(*ARRIVAL_ORDER, F.struct(*ACCEPTED_COLUMNS).alias("bar"))
-    per_id = replayed_by_hour(envelopes, delay_minutes).groupBy("event_id").agg(F.bool_and("late").alias("lost"), F.min(row).alias("first"))
+    firsts = (route_accepted(classify(envelopes)).groupBy("event_id", "event_time", F.date_trunc("hour", "kafka_timestamp"))
+              .agg(F.min(row).alias("first")).select("first.bar.*"))
+    per_id = _marked_late(firsts, delay_minutes).groupBy("event_id").agg(
+        F.bool_and("late").alias("lost"), F.min(F.when(F.col("late"), row)).alias("first"))
     return per_id.filter("lost").select("first.bar.*")
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pandas as pd
 import pytest
@@ -136,6 +137,26 @@ def test_watermark_replay_matches_a_direct_simulation(spark, small_dir):
     assert sorted(expected) == sorted(map(tuple, late.itertuples(index=False)))
 
 
+def test_lost_bars_match_a_direct_simulation_and_are_parsed_once(spark):
+    draw, hour, arrived = random.Random(4), dt.timedelta(hours=1), []
+    for offset in range(300):  # made-up messages: ids come with several event times, some messages without a broker time
+        sent, at = T0 + draw.randrange(8) * hour, None if offset % 29 == 7 else T0 + draw.randrange(10) * hour
+        arrived.append((f"id-{draw.randrange(90)}", sent, at, offset))
+    lost = reports.lost_bars(spark.createDataFrame(
+        [("AAA", bar(event_id=i, event_time=sent.isoformat()), "prices", 0, offset, at) for i, sent, at, offset in arrived], ENVELOPE))
+    found = {r["event_id"]: r["kafka_offset"] for r in lost.collect()}
+
+    def late(sent, at):
+        earlier = [s for _, s, a, _ in arrived if a is None or a < at]
+        return bool(earlier) and sent <= max(earlier) - hour / 2
+
+    timed = [m for m in arrived if m[2]]
+    in_time = {i for i, sent, at, _ in timed if not late(sent, at)}
+    expected = {i: offset for i, _, _, offset in sorted(timed, key=lambda m: m[2:], reverse=True) if i not in in_time}
+    assert found == expected and expected and in_time
+    assert lost._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Generate inline") == 1
+
+
 def test_duplicate_conflicts_keep_first_close(spark):
     rows = [("AAA", bar(close=10.6), 0, 2, 20), ("AAA", bar(close=10.5), 0, 1, 10), ("AAA", bar(close=10.5), 0, 1, 10)]
     out = reports.duplicate_conflicts(ops.route_accepted(ops.classify(envelopes(spark, rows)))).first()
