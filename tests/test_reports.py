@@ -88,6 +88,21 @@ def test_exports_are_profiled_compared_and_kept_as_received(scanned):
         (4, "AAA", "1d", None, "1", "nan", "", "1.5", "1.5", "x")]
 
 
+def test_restatements_compute_ids_only_for_restated_bars(spark):
+    header = "Date,Open,High,Low,Close,Adj Close,Volume"
+    files = {"05-29": ["2026-05-26,1,2,0.5,nan,,10", "2026-05-27,1,2,0.5,1.5,1.4,10", "2026-05-28,1,2,0.5,1.5,,10", "soon,1,2,0.5,1.5,1.4,10"],
+             "06-30": ["2026-05-26,1,2,0.5,nan,,10", "2026-05-27,1,2,0.5,1.5,1.4,10", "2026-05-27,1,2,0.5,1.5,nan,10", "2026-05-28,1,2,0.5,1.5,1.5,10",
+                       "2026-05-29,1,2,0.5,1.5,1.5,10", "2026-05-29,1,2,0.5,1.6,1.5,10", "soon,1,2,0.5,1.5,1.5,10"]}
+    bars = price_ops.normalize_prices(scan_price_exports(spark.createDataFrame(
+        [(f"interval=1d/as_of=2026-{day}/aaa.csv", n, line) for day, lines in files.items() for n, line in enumerate([header, *lines, *lines], 1)],
+        EXPORT_LINES)), dt.datetime(2026, 7, 1))
+    ids = {r["event_time"].day: r["event_id"] for r in bars.filter("event_id is not null").collect()}
+    restated = price_ops.export_restatements(bars)
+    assert {r["event_id"]: (r["downloads"], r["versions"], r["min_adjusted_close"]) for r in restated.collect()} == {ids[27]: (2, 2, 1.4), ids[28]: (2, 2, 1.5)}
+    above, _, below = restated._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
+    assert "sha2" in above and "sha2" not in below
+
+
 def test_encoded_bars_parse_back_to_the_same_values(scanned):
     bars = price_ops.normalize_prices(scanned, dt.datetime(2026, 7, 1, 0, 0, 0, 123456)).filter("event_time is not null")
     messages = encode_messages(bars)
