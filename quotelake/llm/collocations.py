@@ -160,10 +160,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return tallied(docs, "key long, seed long, n long", find).groupBy("seed", F.col("key").alias("hash")).agg(F.sum("n").alias("n"))
 
 
-def grow(docs: DataFrame, prefixes: DataFrame, last_words: HashFilter) -> DataFrame:
+def grow(docs: DataFrame, prefixes: DataFrame, endings: HashFilter) -> DataFrame:
     """All frequent phrases that are one of ``prefixes`` and one word more; both have the same columns.
 
-    seed, words (hashes), counts (of the phrase's own prefixes, from one word up), n and hash.
+    seed, words (hashes), counts (of the phrase's own prefixes, from one word up), n and hash. ``endings`` holds
+    the frequent words when pairs are grown, and the frequent pairs when longer phrases are: no phrase is more frequent than
+    its last two words, so most rare ones are passed over before they are counted.
     """
     known = HashFilter(prefixes)
     length = (prefixes.select(F.size("words").alias("length")).first() or {"length": MAX_WORDS})["length"] + 1
@@ -171,7 +173,7 @@ def grow(docs: DataFrame, prefixes: DataFrame, last_words: HashFilter) -> DataFr
     def find(pieces: Pieces) -> Iterator[Table]:
         at, whole = pieces.phrases(length)
         last = pieces.ids[at + length - 1]
-        kept = last_words.holds(last)
+        kept = endings.holds(last if length == 2 else _turn(pieces.ids[at + length - 2]) ^ last)
         whole, last = whole[kept], last[kept]
         prefix = _turn_back(whole ^ last)
         kept = known.holds(prefix)
@@ -237,9 +239,8 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
     words = staged(count_words(docs), "words")
     frequent = words.filter(F.col("n") >= MIN_COUNT)
-    in_use = HashFilter(frequent)
     no_counts = F.array().cast("array<long>")
-    pairs = grow(docs, frequent.select("seed", F.array("hash").alias("words"), no_counts.alias("counts"), "n", "hash"), in_use)
+    pairs = grow(docs, frequent.select("seed", F.array("hash").alias("words"), no_counts.alias("counts"), "n", "hash"), HashFilter(frequent))
     parts = frequent.select("hash", F.col("n").alias("times"))
 
     totals = words.groupBy("seed").agg(F.sum("n").alias("total"))
@@ -251,12 +252,13 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
         "seed", "lang", "total", F.when(F.col("pairs") == SPARE * best, F.col("score")).otherwise(0).alias("floor"),
         F.lit(None).cast("long").alias("ceiling")), "languages")
     phrases, settled = pairs, []
+    frequent_pairs = HashFilter(pairs)
     while not state.isEmpty():
         bound = F.expr("cast(total as decimal(38,0)) * 1000 div counts[0]")
         branches = pairs.join(state, "seed").filter((bound >= F.col("floor")) & (F.col("ceiling").isNull() | (bound < F.col("ceiling"))))
         level = branches.select(pairs.columns)
         for _ in range(MAX_WORDS - 2):
-            level = grow(docs, level, in_use)
+            level = grow(docs, level, frequent_pairs)
             phrases = phrases.unionByName(level)
         # the last cut is known already, and no cut scores more than its first part allows
         hopeful = staged(weakest_cuts(phrases.join(state, "seed"), parts).filter(

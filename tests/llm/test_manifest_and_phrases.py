@@ -109,6 +109,16 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, best, widen):
     assert sorted(map(tuple, collocations.collocations(df, best).collect())) == best_phrases(docs, best, 4)
 
 
+def test_triples_with_a_rare_pair_are_not_counted(spark, monkeypatch):
+    tables, tallied = [], collocations.tallied
+    monkeypatch.setattr(collocations, "MIN_COUNT", 4)
+    monkeypatch.setattr(collocations, "tallied", lambda *args: tables.append((args[1], tallied(*args))) or tables[-1][1])
+    df = spark.createDataFrame([("en", "a b c")] + 4 * [("en", "a b. c")], "lang string, text string").coalesce(1)
+    assert [r["phrase"] for r in collocations.collocations(df).collect()] == ["a b"]
+    pairs, triples, *_ = [table for schema, table in tables if schema.startswith("prefix")]
+    assert (pairs.count(), triples.count()) == (2, 0)  # "b c" stands there once, so "a b c" cannot be frequent
+
+
 def test_phrases_of_no_text(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
     assert collocations.collocations(spark.createDataFrame([("en", None)], "lang string, text string")).collect() == []
