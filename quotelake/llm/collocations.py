@@ -9,9 +9,9 @@ reach sets how far the frontier is expanded, and if too few phrases survive abov
 lower bounds, until the last wanted phrase of each language, ties included, scores more than any
 branch left closed. Branches below ``MIN_COUNT`` occurrences are closed for good.
 
-Every step of growth is one pass over the texts. Words and phrases are 64-bit hashes in NumPy arrays; counts are
-added up in every task before they are shuffled, so a phrase that makes up a third of a corpus costs no
-more than another. The prefixes to expand reach the tasks as a bit map of fixed size (``FILTER_BITS``), which
+Pairs, triples and longer phrases are counted in one pass over the texts each. Words and phrases are 64-bit hashes in
+NumPy arrays; counts are added up in every task before they are shuffled, so a phrase that makes up a third of a corpus
+costs no more than another. The prefixes to expand reach the tasks as a bit map of fixed size (``FILTER_BITS``), which
 may let others pass but never loses one; their counts fall away in the join with the exact table. Phrase texts are read
 only for phrases on the frontier.
 
@@ -160,30 +160,39 @@ def count_words(docs: DataFrame) -> DataFrame:
     return tallied(docs, "key long, seed long, n long", find).groupBy("seed", F.col("key").alias("hash")).agg(F.sum("n").alias("n"))
 
 
-def grow(docs: DataFrame, prefixes: DataFrame, endings: HashFilter) -> DataFrame:
-    """All frequent phrases that are one of ``prefixes`` and one word more; both have the same columns.
+def grow(docs: DataFrame, prefixes: DataFrame, endings: HashFilter, steps: int = 1) -> list[DataFrame]:
+    """All frequent phrases that are one of ``prefixes`` and one word more, then those with two words more, up to ``steps``.
 
+    One table for each length, counted in one pass over the texts, with the same columns as ``prefixes``:
     seed, words (hashes), counts (of the phrase's own prefixes, from one word up), n and hash. ``endings`` holds
     the frequent words when pairs are grown, and the frequent pairs when longer phrases are: no phrase is more frequent than
     its last two words, so most rare ones are passed over before they are counted.
     """
     known = HashFilter(prefixes)
-    length = (prefixes.select(F.size("words").alias("length")).first() or {"length": MAX_WORDS})["length"] + 1
+    given = (prefixes.select(F.size("words").alias("length")).first() or {"length": MAX_WORDS})["length"]
 
     def find(pieces: Pieces) -> Iterator[Table]:
-        at, whole = pieces.phrases(length)
-        last = pieces.ids[at + length - 1]
-        kept = endings.holds(last if length == 2 else _turn(pieces.ids[at + length - 2]) ^ last)
-        whole, last = whole[kept], last[kept]
-        prefix = _turn_back(whole ^ last)
-        kept = known.holds(prefix)
-        yield {"key": whole[kept], "prefix": prefix[kept], "last": last[kept], "n": np.ones(kept.sum(), np.int64)}
+        for length in range(given + 1, given + steps + 1):
+            at, whole = pieces.phrases(length)
+            last = pieces.ids[at + length - 1]
+            kept = endings.holds(last if length == 2 else _turn(pieces.ids[at + length - 2]) ^ last)
+            at, whole, last = at[kept], whole[kept], last[kept]
+            prefix = start = _turn_back(whole ^ last)
+            for place in range(length - 2, given - 1, -1):
+                start = _turn_back(start ^ pieces.ids[at + place])
+            kept = known.holds(start)
+            yield {"key": whole[kept], "prefix": prefix[kept], "last": last[kept], "n": np.ones(kept.sum(), np.int64)}
 
     counted = (tallied(docs, "prefix long, last long, n long", find).groupBy("prefix", "last").agg(F.sum("n").alias("times"))
                .filter(F.col("times") >= MIN_COUNT))
-    return staged(counted.join(prefixes, F.col("prefix") == F.col("hash")).select(
-        "seed", F.concat("words", F.array("last")).alias("words"), F.concat("counts", F.array("n")).alias("counts"),
-        F.col("times").alias("n")).withColumn("hash", phrase_hash(F.col("words"))), "phrases")
+    if steps > 1:
+        counted = staged(counted, "counts")
+    levels = [prefixes]
+    for _ in range(steps):
+        levels.append(staged(counted.join(levels[-1], F.col("prefix") == F.col("hash")).select(
+            "seed", F.concat("words", F.array("last")).alias("words"), F.concat("counts", F.array("n")).alias("counts"),
+            F.col("times").alias("n")).withColumn("hash", phrase_hash(F.col("words"))), "phrases"))
+    return levels[1:]
 
 
 def look_up(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -240,7 +249,8 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     words = staged(count_words(docs), "words")
     frequent = words.filter(F.col("n") >= MIN_COUNT)
     no_counts = F.array().cast("array<long>")
-    pairs = grow(docs, frequent.select("seed", F.array("hash").alias("words"), no_counts.alias("counts"), "n", "hash"), HashFilter(frequent))
+    single = frequent.select("seed", F.array("hash").alias("words"), no_counts.alias("counts"), "n", "hash")
+    (pairs,) = grow(docs, single, HashFilter(frequent))
     parts = frequent.select("hash", F.col("n").alias("times"))
 
     totals = words.groupBy("seed").agg(F.sum("n").alias("total"))
@@ -256,10 +266,8 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     while not state.isEmpty():
         bound = F.expr("cast(total as decimal(38,0)) * 1000 div counts[0]")
         branches = pairs.join(state, "seed").filter((bound >= F.col("floor")) & (F.col("ceiling").isNull() | (bound < F.col("ceiling"))))
-        level = branches.select(pairs.columns)
-        for _ in range(MAX_WORDS - 2):
-            level = grow(docs, level, frequent_pairs)
-            phrases = phrases.unionByName(level)
+        (triples,) = grow(docs, branches.select(pairs.columns), frequent_pairs)
+        phrases = reduce(DataFrame.unionByName, grow(docs, triples, frequent_pairs, MAX_WORDS - 3), phrases.unionByName(triples))
         # the last cut is known already, and no cut scores more than its first part allows
         hopeful = staged(weakest_cuts(phrases.join(state, "seed"), parts).filter(
             (F.col("cut.score") >= F.col("floor")) & (bound >= F.col("floor"))).drop("cut"), "hopeful")

@@ -115,7 +115,7 @@ def test_triples_with_a_rare_pair_are_not_counted(spark, monkeypatch):
     monkeypatch.setattr(collocations, "tallied", lambda *args: tables.append((args[1], tallied(*args))) or tables[-1][1])
     df = spark.createDataFrame([("en", "a b c")] + 4 * [("en", "a b. c")], "lang string, text string").coalesce(1)
     assert [r["phrase"] for r in collocations.collocations(df).collect()] == ["a b"]
-    pairs, triples, *_ = [table for schema, table in tables if schema.startswith("prefix")]
+    pairs, triples, _longer = [table for schema, table in tables if schema.startswith("prefix")]  # one pass over the texts each
     assert (pairs.count(), triples.count()) == (2, 0)  # "b c" stands there once, so "a b c" cannot be frequent
 
 
